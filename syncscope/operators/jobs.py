@@ -186,34 +186,58 @@ def _step_seconds(step) -> int:
     return int(seconds)
 
 
-def job_count_history(spark: SparkSession, jobs: DataFrame, start="2024-02-28 18:00:00",
-                      end=DEFAULT_AS_OF, step=3600) -> DataFrame:
-    """The four trailing outcome counts at every tick ``start + k*step`` up to ``end``.
+class TickGrid:
+    """Ticks ``start + k*step`` (k = 0..n) and the bucket of width ``step`` of each instant.
 
-    At a tick, a window covers event times in ``[tick - w, tick)``. Jobs are first counted
-    per ``step``-wide bucket with one partial aggregate (the only pass over jobs), then
-    the small per-bucket counts are summed over the tick grid with range windows. The
-    grid has (end - start) / step + 24 h / step rows, a size set by the arguments alone.
+    Bucket k covers ``[start + k*step, start + (k+1)*step)``; because ``step`` divides one
+    hour, the windows ``[tick - 1 h, tick)`` and ``[tick - 24 h, tick)`` are whole runs of
+    buckets.
     """
-    step_s = _step_seconds(step)
-    t0, t1 = utc_instant(start), utc_instant(end)
-    n_ticks = int((t1 - t0).total_seconds() // step_s)
-    per_hour, per_day = 3600 // step_s, 86400 // step_s
-    step_us = step_s * 1_000_000
-    lo = ts_lit(t0 - timedelta(hours=24))
-    hi = ts_lit(t0 + timedelta(seconds=n_ticks * step_s))
-    et = event_time()
-    window_rows = jobs.select("status", "created_at", "updated_at").where(at_or_after(lo) & (et < hi))
-    bucket = F.floor((F.unix_micros(et) - F.unix_micros(ts_lit(t0))) / F.lit(step_us)).cast("bigint")
-    per_bucket = window_rows.groupBy(bucket.alias("idx")).agg(
+
+    def __init__(self, start, end, step):
+        self.step_s = _step_seconds(step)
+        self.t0, t1 = utc_instant(start), utc_instant(end)
+        self.n_ticks = int((t1 - self.t0).total_seconds() // self.step_s)
+        self.per_hour, self.per_day = 3600 // self.step_s, 86400 // self.step_s
+        self.step_us = self.step_s * 1_000_000
+
+    def relevant(self) -> Column:
+        """Jobs whose event time can fall in some tick's 24 hour window."""
+        lo = ts_lit(self.t0 - timedelta(hours=24))
+        hi = ts_lit(self.t0 + timedelta(seconds=self.n_ticks * self.step_s))
+        return at_or_after(lo) & (event_time() < hi)
+
+    def bucket(self) -> Column:
+        return F.floor((F.unix_micros(event_time()) - F.unix_micros(ts_lit(self.t0))) / F.lit(self.step_us)) \
+                .cast("bigint")
+
+    def tick(self, idx: Column) -> Column:
+        return F.timestamp_micros(F.unix_micros(ts_lit(self.t0)) + idx * F.lit(self.step_us))
+
+
+HISTORY_COUNTS = ("failed_last_1h", "failed_last_24h", "succeeded_last_24h", "cancelled_last_24h")
+
+
+def bucket_counts(jobs: DataFrame, grid: TickGrid) -> DataFrame:
+    """Failed, succeeded and cancelled jobs per bucket (idx, f, s, c): one partial aggregate."""
+    rows = jobs.select("status", "created_at", "updated_at").where(grid.relevant())
+    return rows.groupBy(grid.bucket().alias("idx")).agg(
         _count_if(_status_is("failed")).alias("f"),
         _count_if(_status_is("succeeded")).alias("s"),
         _count_if(_status_is("cancelled")).alias("c"),
     )
-    grid = spark.range(-per_day, n_ticks + 1).select(F.col("id").alias("idx"))
-    dense = grid.join(per_bucket, "idx", "left").na.fill(0, ["f", "s", "c"])
+
+
+def ticks_from_buckets(spark: SparkSession, per_bucket: DataFrame, grid: TickGrid) -> DataFrame:
+    """Sum bucket counts over each tick's trailing windows.
+
+    The grid has n + 24 h / step rows, a size set by the arguments alone, so the range
+    windows over it are small whatever the job history.
+    """
+    dense = (spark.range(-grid.per_day, grid.n_ticks + 1).select(F.col("id").alias("idx"))
+                  .join(per_bucket, "idx", "left").na.fill(0, ["f", "s", "c"]))
     w = Window.orderBy("idx")
-    hour_w, day_w = w.rangeBetween(-per_hour, -1), w.rangeBetween(-per_day, -1)
+    hour_w, day_w = w.rangeBetween(-grid.per_hour, -1), w.rangeBetween(-grid.per_day, -1)
     out = dense.select(
         "idx",
         F.coalesce(F.sum("f").over(hour_w), F.lit(0)).alias("failed_last_1h"),
@@ -221,10 +245,18 @@ def job_count_history(spark: SparkSession, jobs: DataFrame, start="2024-02-28 18
         F.coalesce(F.sum("s").over(day_w), F.lit(0)).alias("succeeded_last_24h"),
         F.coalesce(F.sum("c").over(day_w), F.lit(0)).alias("cancelled_last_24h"),
     ).where(F.col("idx") >= 0)
-    tick = F.timestamp_micros(F.unix_micros(ts_lit(t0)) + F.col("idx") * F.lit(step_us))
-    return out.select(tick.alias("tick"), *[F.col(c).cast("bigint").alias(c) for c in
-                                              ("failed_last_1h", "failed_last_24h", "succeeded_last_24h",
-                                               "cancelled_last_24h")])
+    return out.select(grid.tick(F.col("idx")).alias("tick"), *[F.col(c).cast("bigint").alias(c) for c in HISTORY_COUNTS])
+
+
+def job_count_history(spark: SparkSession, jobs: DataFrame, start="2024-02-28 18:00:00",
+                      end=DEFAULT_AS_OF, step=3600) -> DataFrame:
+    """The four trailing outcome counts at every tick ``start + k*step`` up to ``end``.
+
+    At a tick, a window covers event times in ``[tick - w, tick)``. Jobs are counted per
+    ``step``-wide bucket in one pass, then summed over the tick grid.
+    """
+    grid = TickGrid(start, end, step)
+    return ticks_from_buckets(spark, bucket_counts(jobs, grid), grid)
 
 
 def sync_jobs_job(spark: SparkSession, source_dir: str) -> DataFrame:
