@@ -1,0 +1,66 @@
+WITH a AS (SELECT DISTINCT id, job_id, created_at, updated_at, output FROM attempts),
+cand AS (
+  SELECT j.id AS job_id, a.id AS attempt_id, j.config_id, j.status,
+         COALESCE(a.created_at, j.created_at) AS started_at, COALESCE(a.updated_at, j.updated_at) AS finished_at,
+         a.output
+  FROM jobs j LEFT JOIN a ON a.job_id = j.id
+  WHERE lower(j.scope) = 'sync' AND lower(j.config_type) = 'sync'
+),
+joined AS (
+  SELECT cand.*, c.name AS c_name, s.name AS s_name, d.name AS d_name
+  FROM cand
+  LEFT JOIN connections c ON c.id = cand.config_id
+  LEFT JOIN actors s ON s.id = c.source_id
+  LEFT JOIN actors d ON d.id = c.destination_id
+  WHERE c.tombstone IS NOT TRUE
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY config_id
+            ORDER BY finished_at DESC NULLS LAST, job_id DESC, started_at DESC NULLS LAST,
+                     output DESC NULLS LAST, attempt_id DESC NULLS LAST) AS rn
+  FROM joined
+), w AS (SELECT * FROM ranked WHERE rn = 1),
+wo AS (SELECT row_number() OVER () AS id, * FROM w),
+kv AS (
+  SELECT s.id, e.key, arg_max(e.type, e.id) AS t, arg_max(e.value ->> '$', e.id) AS txt
+  FROM wo s,
+       json_each(CASE WHEN json_valid(s.output) THEN s.output ELSE '{}' END,
+                 '$.sync.standardSyncOutput.totalStats') e
+  WHERE e.key IN ('recordsCommitted', 'recordsEmitted', 'bytesCommitted', 'bytesEmitted')
+  GROUP BY s.id, e.key
+), kvv AS (
+  SELECT id, key,
+         (t IN ('NULL', 'UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') OR (t = 'VARCHAR' AND regexp_full_match(txt, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*'))) AS num_ok,
+         CASE WHEN t = 'NULL' THEN 0.0
+              WHEN t IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN txt::DOUBLE
+              WHEN t = 'VARCHAR' AND regexp_full_match(txt, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*') THEN txt::DOUBLE END AS v
+  FROM kv
+), st AS (
+  SELECT s.id,
+         CASE WHEN s.output IS NULL THEN NULL ELSE json_valid(s.output) END AS json_ok,
+         COALESCE(bool_and(kvv.num_ok), true) AS numeric_ok,
+         CASE WHEN s.output IS NOT NULL AND NOT json_valid(s.output) THEN NULL
+              WHEN count(kvv.key) FILTER (WHERE kvv.key = 'recordsCommitted') = 0 THEN 0.0
+              ELSE max(kvv.v) FILTER (WHERE kvv.key = 'recordsCommitted') END AS records_committed,
+         CASE WHEN s.output IS NOT NULL AND NOT json_valid(s.output) THEN NULL
+              WHEN count(kvv.key) FILTER (WHERE kvv.key = 'recordsEmitted') = 0 THEN 0.0
+              ELSE max(kvv.v) FILTER (WHERE kvv.key = 'recordsEmitted') END AS records_emitted,
+         CASE WHEN s.output IS NOT NULL AND NOT json_valid(s.output) THEN NULL
+              WHEN count(kvv.key) FILTER (WHERE kvv.key = 'bytesCommitted') = 0 THEN 0.0
+              ELSE max(kvv.v) FILTER (WHERE kvv.key = 'bytesCommitted') END AS bytes_committed,
+         CASE WHEN s.output IS NOT NULL AND NOT json_valid(s.output) THEN NULL
+              WHEN count(kvv.key) FILTER (WHERE kvv.key = 'bytesEmitted') = 0 THEN 0.0
+              ELSE max(kvv.v) FILTER (WHERE kvv.key = 'bytesEmitted') END AS bytes_emitted
+  FROM wo s LEFT JOIN kvv ON kvv.id = s.id
+  GROUP BY s.id, s.output
+),
+report AS (
+SELECT wo.config_id AS connection_id,
+       COALESCE(NULLIF(wo.c_name, ''), wo.config_id) AS connection_name,
+       COALESCE(NULLIF(wo.s_name, ''), 'unknown') AS source_name,
+       COALESCE(NULLIF(wo.d_name, ''), 'unknown') AS destination_name,
+       COALESCE(lower(wo.status), 'unknown') AS job_status,
+       COALESCE(GREATEST(epoch_us(wo.finished_at) - epoch_us(wo.started_at), 0) / 1e6, 0.0) AS duration_seconds,
+       st.records_committed, st.records_emitted, st.bytes_committed, st.bytes_emitted
+FROM wo JOIN st ON st.id = wo.id
+)
+SELECT * FROM report
