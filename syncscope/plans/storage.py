@@ -67,7 +67,7 @@ class CommittedTable:
         return f"{self.path}/log"
 
     def _log(self, spark: SparkSession):
-        from pyspark.sql.utils import AnalysisException
+        from pyspark.errors import AnalysisException
 
         try:
             return spark.read.schema("batch bigint, part string").parquet(self.log_path)
@@ -93,9 +93,13 @@ class CommittedTable:
     def write(self, spark: SparkSession, df, batch: int, partition_by: list[str] | None = None) -> bool:
         """Write and commit ``df`` as ``batch``; returns False when the batch was already
         committed (or, in replace mode, a newer batch was)."""
-        last = self.last_batch(spark)
-        if last is not None and (int(batch) <= last if self.mode == "replace" else self.is_committed(spark, batch)):
-            return False
+        from pyspark.sql import functions as F
+
+        log = self._log(spark)
+        if log is not None:
+            last, seen = log.agg(F.max("batch"), F.max(F.when(F.col("batch") == int(batch), 1))).first()
+            if (self.mode == "replace" and last is not None and int(batch) <= last) or seen:
+                return False
         part = f"{int(batch)}-{uuid.uuid4().hex[:12]}"
         writer = df.write.mode("error")
         if partition_by:
