@@ -18,13 +18,18 @@ from syncscope.functions.names import DEFAULT_PREFIX, HEALTH_SUFFIXES
 from syncscope.operators.samples import keyed_samples
 from syncscope.sources.tables import read_table
 
-_ORDER = Window.partitionBy("instance").orderBy("ts", "cycle_id")
-_UPTO = _ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def _order():
+    return Window.partitionBy("instance").orderBy("ts", "cycle_id")
+
+
+def _upto():
+    return _order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def collection_health(cycles: DataFrame) -> DataFrame:
     """The three health values after every cycle: up, last success time, last duration."""
-    last_ok_ts = F.max(F.when(F.col("ok"), F.col("ts"))).over(_UPTO)
+    last_ok_ts = F.max(F.when(F.col("ok"), F.col("ts"))).over(_upto())
     return cycles.select(
         "instance", "cycle_id", "ts",
         F.when(F.col("ok"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("exporter_up"),
@@ -35,7 +40,7 @@ def collection_health(cycles: DataFrame) -> DataFrame:
 
 def source_cycles(cycles: DataFrame) -> DataFrame:
     """Each cycle with the latest ok cycle of its instance at or before it (NULL if none)."""
-    src = F.last(F.when(F.col("ok"), F.col("cycle_id")), ignorenulls=True).over(_UPTO)
+    src = F.last(F.when(F.col("ok"), F.col("cycle_id")), ignorenulls=True).over(_upto())
     return cycles.select("instance", "cycle_id", "ts", "ok", src.alias("source_cycle_id"))
 
 
@@ -59,7 +64,7 @@ def health_samples(cycles: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame
 
 def exporter_downtime(cycles: DataFrame) -> DataFrame:
     """Runs of consecutive failed cycles per instance, with length, errors and recovery time."""
-    seq = cycles.withColumn("seq", F.row_number().over(_ORDER))
+    seq = cycles.withColumn("seq", F.row_number().over(_order()))
     failed = seq.where(~F.col("ok"))
     island = F.col("seq") - F.row_number().over(Window.partitionBy("instance").orderBy("seq"))
     runs = failed.withColumn("__grp", island).groupBy("instance", "__grp").agg(
