@@ -76,25 +76,26 @@ def stale_series(samples: DataFrame) -> DataFrame:
 
 def series_churn(samples: DataFrame) -> DataFrame:
     """Per published cycle after the first: series added, removed and kept versus the
-    previous cycle of the same instance."""
+    previous cycle of the same instance.
+
+    Each (instance, series) lists the cycle positions it appeared in; a series is kept
+    at a cycle when it also appeared at the position just before. One window per series
+    (bounded by the number of cycles) and one aggregate per cycle replace a join of
+    every cycle's series set with its predecessor's.
+    """
     order = cycle_order(samples)
     sets = keyed_samples(samples).select("instance", "cycle_id", "series").distinct()
-    sizes = sets.groupBy("instance", "cycle_id").agg(F.count(F.lit(1)).alias("n"))
-    nxt = order.where(F.col("previous_cycle_id").isNotNull()).select(
-        "instance", F.col("previous_cycle_id").alias("cycle_id"), F.col("cycle_id").alias("next_cycle_id"))
-    carried = (sets.join(nxt, ["instance", "cycle_id"])
-                   .join(sets.select("instance", F.col("cycle_id").alias("next_cycle_id"), "series"),
-                         ["instance", "next_cycle_id", "series"])
-                   .groupBy("instance", "next_cycle_id").agg(F.count(F.lit(1)).alias("kept")))
-    pairs = order.where(F.col("previous_cycle_id").isNotNull()).select("instance", "cycle_id", "previous_cycle_id")
-    cur = sizes.select("instance", "cycle_id", F.col("n").alias("n_cur"))
-    prev = sizes.select("instance", F.col("cycle_id").alias("previous_cycle_id"), F.col("n").alias("n_prev"))
-    kept = carried.select("instance", F.col("next_cycle_id").alias("cycle_id"), "kept")
-    out = pairs.join(cur, ["instance", "cycle_id"], "left").join(prev, ["instance", "previous_cycle_id"], "left") \
-               .join(kept, ["instance", "cycle_id"], "left")
+    placed = sets.join(order.select("instance", "cycle_id", "seq"), ["instance", "cycle_id"])
+    w = Window.partitionBy("instance", "series").orderBy("seq")
+    flagged = placed.withColumn("__kept", F.lag("seq").over(w) == F.col("seq") - 1)
+    per_cycle = flagged.groupBy("instance", "seq").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("__kept"), F.lit(1))).alias("kept"))
+    prev = per_cycle.select("instance", (F.col("seq") + 1).alias("seq"), F.col("n").alias("n_prev"))
+    out = (order.where(F.col("seq") > 1).select("instance", "cycle_id", "seq")
+                .join(per_cycle, ["instance", "seq"], "left").join(prev, ["instance", "seq"], "left"))
     k = F.coalesce("kept", F.lit(0))
     return out.select("instance", "cycle_id",
-                      (F.coalesce("n_cur", F.lit(0)) - k).cast("bigint").alias("added"),
+                      (F.coalesce("n", F.lit(0)) - k).cast("bigint").alias("added"),
                       (F.coalesce("n_prev", F.lit(0)) - k).cast("bigint").alias("removed"),
                       k.cast("bigint").alias("kept"))
 
