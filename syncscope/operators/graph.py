@@ -1,11 +1,11 @@
 """Connected endpoints: which actors share a failure domain through live connections.
 
-Connected components by iterative minimum-label propagation with pointer jumping:
-every round each id takes the smallest label among itself and its neighbours, then
-jumps to its label's label. Each round is a join and an aggregate over the edge list
-(no group is collected into one task), and the loop ends when a round changes no
-label. Lineage is cut every few rounds with a reliable checkpoint into
-``spark.checkpoint.dir``, so a lost executor recomputes at most those rounds.
+Connected components by minimum-label propagation with pointer jumping: every round each
+id takes the smallest label among itself and its neighbours, then jumps to its label's
+label. Each round is a join and an aggregate over the edge list (no group is collected
+into one task) and ends in a reliable checkpoint in ``spark.checkpoint.dir``, so that
+plans stay small and a lost executor repeats one round at most. The loop ends when a round
+changes no label.
 """
 
 from __future__ import annotations
@@ -17,41 +17,33 @@ from syncscope.functions.columns import is_live
 from syncscope.plans.storage import ensure_checkpoint_dir
 from syncscope.sources.tables import read_table
 
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 200
-
 
 def live_edges(connections: DataFrame) -> DataFrame:
-    """Undirected edges (both directions) between source and destination ids of live connections."""
-    live = connections.where(is_live("tombstone") & F.col("source_id").isNotNull()
-                             & F.col("destination_id").isNotNull())
-    fwd = live.select(F.col("source_id").alias("a"), F.col("destination_id").alias("b"))
-    back = live.select(F.col("destination_id").alias("a"), F.col("source_id").alias("b"))
-    return fwd.unionByName(back).distinct()
+    """Edges between source and destination ids of live connections."""
+    return connections.where(is_live("tombstone") & F.col("source_id").isNotNull() & F.col("destination_id").isNotNull()) \
+                      .select(F.col("source_id").alias("a"), F.col("destination_id").alias("b")).distinct()
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """(node, component) where component is the smallest node id of the node's component."""
+    """(node, component) for every id that ends an edge (a, b), in either direction.
+
+    component is the smallest id of the node's component. An id whose only edges lead to
+    itself is a component of its own.
+    """
     ensure_checkpoint_dir(spark)
-    edges = edges.where(F.col("a") != F.col("b")).checkpoint()
-    nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label"))
-    for round_no in range(1, MAX_ROUNDS + 1):
-        via_neighbours = (edges.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-                               .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
-        stepped = (labels.join(via_neighbours, "node", "left")
-                         .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (stepped.alias("s").join(stepped.select(F.col("node").alias("__n"), F.col("label").alias("__l")),
-                                          F.col("s.label") == F.col("__n"), "left")
-                         .select("node", F.least("label", F.coalesce("__l", "label")).alias("label")))
-        if round_no % CHECKPOINT_EVERY == 0:
-            jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "__old"), "node") \
-                        .where(F.col("label") != F.col("__old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")) \
+                 .select("node", F.least("node", "near").alias("label")).checkpoint()
+    while True:
+        near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(F.col("a").alias("node")) \
+                   .agg(F.min("label").alias("near"))
+        stepped = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("step"))
+        jump = labels.select(F.col("node").alias("step"), F.col("label").alias("jump"))
+        jumped = stepped.join(jump, "step").select("node", F.least("step", "jump").alias("label"),
+                                                   (F.least("step", "jump") != F.col("label")).alias("changed")).checkpoint()
+        labels = jumped.select("node", "label")
+        if jumped.where("changed").isEmpty():
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
 
 def actor_components(spark: SparkSession, connections: DataFrame) -> DataFrame:
