@@ -30,6 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_50k.tiktoken"
 MEMO = 500_000
 MEMO_CHARS = 48
+SPLIT_CHARS = 8_000_000  # longer batches are split twice instead of being held as words
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -160,7 +161,8 @@ class TokenMemo:
         known = self.known
         if len(known) > MEMO:
             known.clear()
-        missing, firsts, spaced = set(), [], []
+        missing, firsts, spaced, split = set(), [], [], []
+        keep = sum(len(text or "") for text in texts) <= SPLIT_CHARS
         for text in texts:
             first, *rest = (text or "").split(" ")
             new = set(rest).difference(known)
@@ -171,12 +173,14 @@ class TokenMemo:
             missing |= new
             firsts.append(first)
             spaced.append(blank)
+            split.append(rest if keep else None)
         words = list(missing)
         found = self.encode([" " + word for word in words] + firsts)
         known.update(zip(words, found))
         out = []
-        for text, blank, first in zip(texts, spaced, found[len(words):]):
-            words_after = re.split(r" (?=\S)", text)[1:] if blank else (text or "").split(" ")[1:]
+        for text, blank, first, words_after in zip(texts, spaced, found[len(words):], split):
+            if words_after is None:
+                words_after = re.split(r" (?=\S)", text)[1:] if blank else (text or "").split(" ")[1:]
             out.append(first + b"".join(map(known.__getitem__, words_after)))
         for word in words:
             if len(word) > MEMO_CHARS:

@@ -150,10 +150,12 @@ def pack_documents(spark: SparkSession, documents: DataFrame, rank_path: str, wi
         memo = TokenMemo(encode)
         end, stream = np.array([END_ID], np.uint32).tobytes(), _Stream(width, closes)
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), memo.ids(batch.column("text").to_pylist())):
-                stream.add(doc_id, np.frombuffer(ids + end, np.uint32))
-                if stream.held >= BLOCK:
-                    yield stream.pack(last=False)
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), memo.ids(part.column("text").to_pylist())):
+                    stream.add(doc_id, np.frombuffer(ids + end, np.uint32))
+                    if stream.held >= BLOCK:
+                        yield stream.pack(last=False)
         if stream.held:
             yield stream.pack(last=True)
 
