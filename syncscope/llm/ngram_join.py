@@ -30,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from syncscope.llm.shared import WordHashes, gram_hashes, in_bitmap, key_bitmap, read_table, stored
@@ -106,7 +106,10 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def _sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """(cls, items, ranges): the whole sets of the given classes, from one document of each."""
+    """(cls, items, ranges): the whole sets of at least the given classes.
+
+    A class goes by the key of its first document, so no text and no set is shuffled.
+    """
 
     def build(batches):
         memo = WordHashes()
@@ -115,12 +118,10 @@ def _sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, size: i
             ranges = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=RANGES) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
-                 pa.array(ranges, pa.list_(pa.int64()))], ["key", "items", "ranges"])
+                 pa.array(ranges, pa.list_(pa.int64()))], ["cls", "items", "ranges"])
 
-    wanted = _keyed(documents).where(in_bitmap(spark, key_bitmap(classes, "key"), F.col("key")))
-    return (wanted.dropDuplicates(["key"]).select("key", "text")
-                  .mapInArrow(build, "key long, items array<long>, ranges array<long>")
-                  .join(classes.select("cls", "key"), "key").drop("key"))
+    wanted = _keyed(documents).where(in_bitmap(spark, key_bitmap(classes, "cls"), F.col("key")))
+    return wanted.select("key", "text").mapInArrow(build, "cls long, items array<long>, ranges array<long>")
 
 
 def _needed(n, m, percent: int):
@@ -190,18 +191,21 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     """
     ensure_checkpoint_dir(spark)
     rows = stored(spark, _features(spark, documents, size, percent), "ngram-features")
-    classes = (rows.where("n > 0").groupBy("mark")
-                   .agg(F.min(F.struct("row", "key")).alias("first"), F.min("doc_id").alias("doc_id"))
-                   .select("mark", F.col("first.row").alias("cls"), F.col("first.key").alias("key"), "doc_id"))
-    classes = stored(spark, classes, "ngram-classes")
-
-    postings = (rows.join(classes.select(F.col("cls").alias("row")), "row", "left_semi")
-                    .select(F.col("row").alias("cls"), "n", F.posexplode("prefix").alias("pos", "gram")))
-    met = postings.groupBy("gram").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("gram")
-    postings = stored(spark, postings.join(met, "gram"), "ngram-postings")
-
-    involved = classes.join(postings.select("cls").distinct(), "cls", "left_semi")
-    sets = stored(spark, _sets(spark, documents, involved, size), "ngram-sets")
+    classes = stored(spark, rows.where("n > 0").groupBy("mark")
+                     .agg(F.min(F.struct("key", "row")).alias("first"), F.min("doc_id").alias("doc_id"))
+                     .select("mark", F.col("first.key").alias("cls"), F.col("first.row").alias("row"), "doc_id"), "ngram-classes")
+
+    postings = (rows.join(classes.select("row"), "row", "left_semi")
+                    .select(F.col("key").alias("cls"), "n", F.posexplode("prefix").alias("pos", "gram")))
+    met = stored(spark, postings.groupBy("gram").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("gram"), "ngram-met")
+    by_size = Window.partitionBy("gram").orderBy("n", "cls")
+    similar = ((100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
+    postings = stored(spark, postings.where(in_bitmap(spark, key_bitmap(met, "gram"), F.col("gram"))).join(met, "gram")
+                      .withColumn("similar", F.coalesce(similar, F.lit(False))).where("similar").drop("similar"), "ngram-postings")
+
+    sets = stored(spark, _sets(spark, documents, postings.select("cls").distinct(), size), "ngram-sets")
+    if rows.join(classes.select(F.col("cls").alias("key")), "key", "left_semi").count() > classes.count():
+        sets = sets.dropDuplicates(["cls"])  # some rows repeat both id and text
     comps = _components(spark, postings, sets, percent)
 
     named = classes.join(comps, "cls", "left").withColumn("comp", F.coalesce("comp", "cls"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from syncscope.plans.storage import work_dir
 
 WORD_MEMO = 400_000
-BITMAP_BITS = 1 << 23
+BITMAP_BITS = 1 << 25
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,7 +53,7 @@ def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size (1 MB) that holds at least the given 64-bit keys.
+    """A bitmap of fixed size (4 MB) that holds at least the given 64-bit keys.
 
     It thins out a table before a join. With very many keys it fills up and lets more rows
     through, which costs time but never a result.
