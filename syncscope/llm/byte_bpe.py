@@ -28,7 +28,7 @@ from syncscope.llm.shared import read_table
 # How the published vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-MEMO = 500_000
+MEMO = 300_000
 MEMO_CHARS = 48
 SPLIT_CHARS = 8_000_000  # longer batches are split twice instead of being held as words
 

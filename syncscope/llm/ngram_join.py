@@ -40,6 +40,7 @@ from syncscope.plans.storage import ensure_checkpoint_dir
 COUNTERS = 1 << 20
 RANGES = 16
 PAIRS_PER_POSTING = 4
+BATCH_ROWS = 500
 
 
 def shingle_set(text: bytes | None, size: int, memo: WordHashes) -> np.ndarray:
@@ -49,8 +50,11 @@ def shingle_set(text: bytes | None, size: int, memo: WordHashes) -> np.ndarray:
 
 
 def _texts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list]]:
+    """Batches cut into parts of BATCH_ROWS rows, which bounds what is held at once."""
     for batch in batches:
-        yield batch, batch.column(column)
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            part = batch.slice(start, BATCH_ROWS)
+            yield part, part.column(column)
 
 
 def _frequencies(spark: SparkSession, documents: DataFrame, size: int) -> np.ndarray:
@@ -62,7 +66,7 @@ def _frequencies(spark: SparkSession, documents: DataFrame, size: int) -> np.nda
             for text in texts:
                 waiting.append(shingle_set(text.as_py(), size, memo) % np.uint64(COUNTERS))
                 held += len(waiting[-1])
-                if held > 2_000_000:
+                if held > 500_000:
                     total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS)
                     waiting, held = [], 0
         if held:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from syncscope.plans.storage import work_dir
 
-WORD_MEMO = 400_000
+WORD_MEMO = 150_000
 BITMAP_BITS = 1 << 25
 
 
