@@ -38,9 +38,11 @@ OUTPUT_SCHEMA = T.StructType([
             T.StructField("totalStats", _TOTALS),
         ])),
     ])),
-    T.StructField(_CORRUPT, T.StringType()),
 ])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_ANY_SCHEMA = T.StructType([T.StructField("d", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
+_WRAPPED_SCHEMA = T.StructType([T.StructField("d", OUTPUT_SCHEMA), T.StructField(_CORRUPT, T.StringType())])
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
+                  "allowNonNumericNumbers": "false"}
 
 # A decimal number as text: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -48,7 +50,12 @@ DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 def parse_output(output: str | Column = "output") -> Column:
     """Parse the output document once; the result feeds ``with_stats``."""
-    return F.from_json(col_of(output), OUTPUT_SCHEMA, _PARSE_OPTIONS)
+    return F.from_json(_wrapped(output), _WRAPPED_SCHEMA, _PARSE_OPTIONS)
+
+
+def _wrapped(output: str | Column) -> Column:
+    """The document as a member of another, so that text after its end makes it invalid."""
+    return F.concat(F.lit('{"d":'), col_of(output), F.lit("}"))
 
 
 def output_is_json(output: str | Column, parsed: Column) -> Column:
@@ -58,13 +65,13 @@ def output_is_json(output: str | Column, parsed: Column) -> Column:
     scalar where an object was expected) is re-checked with a full JSON read.
     """
     out = col_of(output)
-    full_read_ok = F.get_json_object(out, "$").isNotNull() | (F.trim(out) == F.lit("null"))
+    full_read_ok = F.from_json(_wrapped(out), _ANY_SCHEMA, _PARSE_OPTIONS).getField(_CORRUPT).isNull()
     clean = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
     return F.when(out.isNull(), F.lit(None).cast("boolean")).when(clean, F.lit(True)).otherwise(full_read_ok)
 
 
 def _leaf(parsed: Column, key: str) -> Column:
-    return parsed.getField("sync").getField("standardSyncOutput").getField("totalStats").getField(key)
+    return parsed.getField("d").getField("sync").getField("standardSyncOutput").getField("totalStats").getField(key)
 
 
 def _leaf_is_numeric(text: Column) -> Column:
@@ -105,9 +112,8 @@ def strict_stats(df: DataFrame, output: str = "output", context: str = "attempt
     df = with_stats(df, output)
     bad = ~output_is_valid()
     message = F.concat(F.lit(f"invalid {context}: "), F.coalesce(F.substring(F.col(output), 1, 120), F.lit("")))
-    checked = [
-        F.when(bad, F.raise_error(message).cast("double")).otherwise(F.coalesce(F.col(n), F.lit(0.0))).alias(n)
-        for n in STAT_COLUMNS
-    ]
+    # In a filter, so that the check also runs when nobody reads the totals.
+    df = df.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    checked = [F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in STAT_COLUMNS]
     keep = [c for c in df.columns if c not in STAT_COLUMNS and c not in ("json_ok", "numeric_ok")]
     return df.select(*keep, *checked)

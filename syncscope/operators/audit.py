@@ -54,7 +54,7 @@ def source_audit(actors: DataFrame, connections: DataFrame, jobs: DataFrame, att
         F.count(F.lit(1)).alias("rows"),
         _count_if(~F.coalesce(F.lower("status").isin(*JOB_STATUSES), F.lit(False))).alias("status_bad"),
     )
-    totals = parse_output("output").getField("sync").getField("standardSyncOutput").getField("totalStats")
+    totals = parse_output("output").getField("d").getField("sync").getField("standardSyncOutput").getField("totalStats")
     a = with_stats(attempts.select("job_id", "output").withColumn("__totals", totals))
     att_agg = a.agg(
         F.count(F.lit(1)).alias("rows"),

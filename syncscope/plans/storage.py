@@ -40,6 +40,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_batch() -> int:
+    """A batch number that no other write uses."""
+    return uuid.uuid4().int >> 65
+
+
 class CommittedTable:
     """A table on plain files whose batches become visible only once committed.
 

@@ -12,8 +12,6 @@ timestamps), which also absorbs files written with ``timestamp_ntz`` or integer
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,13 +54,25 @@ class MissingColumnError(ValueError):
     """A source table lacks a column of the contract."""
 
 
+def _status(path: str):
+    """What Spark's file system knows of a path; None if there is nothing."""
+    spark = SparkSession.active()
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.getFileStatus(location) if files.exists(location) else None
+
+
 def table_path(source_dir: str, name: str) -> str:
     """Location of a stored table: ``<dir>/<name>.parquet`` when present, else ``<dir>/<name>``."""
     base = source_dir.rstrip("/")
     candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    return candidate if _status(candidate) is not None else f"{base}/{name}"
+
+
+def is_single_file(path: str) -> bool:
+    """Whether a table is stored as one file instead of a folder."""
+    status = _status(path)
+    return status is not None and status.isFile()
 
 
 def conform(df: DataFrame, table: str, columns: tuple[str, ...] | None = None,

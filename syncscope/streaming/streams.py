@@ -12,8 +12,6 @@ counts), a batch recomputes the keys it touches from the stored rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +23,7 @@ from syncscope.operators.health import collection_health
 from syncscope.operators.jobs import DEFAULT_AS_OF, HISTORY_COUNTS, TickGrid, bucket_counts, ticks_from_buckets
 from syncscope.operators.samples import keyed_samples
 from syncscope.plans.storage import CommittedTable, work_dir
-from syncscope.sources.tables import SCHEMAS, read_table
+from syncscope.sources.tables import SCHEMAS, is_single_file, read_table, table_path
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,9 +32,10 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_batc
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(f"{path}/{table}.parquet"):
+    stored = table_path(path, table)
+    if is_single_file(stored):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(path)
-    return reader.parquet(f"{path}/{table}")
+    return reader.parquet(stored)
 
 
 def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:

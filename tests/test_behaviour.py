@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from syncscope.functions.names import normalize_prefix
 from syncscope.operators import gauges, health, jobs as J, last_sync, samples as S
 from syncscope.operators.attempts import attempt_stats
+from syncscope.operators.connections import connection_inventory
 from syncscope.plans import collection
 from syncscope.sources.tables import SCHEMAS
 from syncscope.streaming import streams
@@ -92,6 +93,32 @@ def test_invalid_winning_output_fails(spark, golden):
         last_sync.last_sync_stats(jobs, attempts.unionByName(bad), connections, actors).collect()
 
 
+def test_invalid_winning_output_fails_reports_without_totals(spark, golden):
+    jobs, attempts, connections, actors = golden
+    bad = spark.createDataFrame([(200, 3, T("2024-01-02 11:50:00"), T("2024-01-02 11:55:00"), "{bad")], attempts.schema)
+    report = last_sync.last_sync_stats(jobs, attempts.unionByName(bad), connections, actors)
+    with pytest.raises(Exception, match="invalid winning attempt output"):
+        last_sync.slowest_latest_syncs(report).collect()
+
+
+def test_inventory_names_live_connections(golden):
+    _, _, connections, actors = golden
+    rows = {tuple(r) for r in connection_inventory(connections, actors).collect()}
+    assert rows == {("c1", "Orders", "orders-db", "warehouse", "active"), ("c2", "c2", "unknown", "unknown", "inactive"),
+                    ("c3", "c3", "unknown", "warehouse", "unknown")}
+
+
+def test_runs_are_attached_to_their_connection(golden):
+    rows = [(r.job_id, r.attempt_id, r.connection_name, r.source_name, r.job_status) for r in last_sync.sync_runs_attached(*golden).collect()]
+    assert len(rows) == len(set(rows)) and (2, 103, "Orders", "orders-db", "succeeded") in rows
+    assert (5, 105, "c9", "unknown", "cancelled") in rows and not [r for r in rows if r[0] == 4]  # 4 is of a deleted connection
+
+
+def test_history_ends_at_the_last_whole_tick(spark, golden):
+    rows = last_sync.last_sync_history(spark, *golden, start="2024-01-02 08:00:00", end="2024-01-02 11:25:00").select("tick", "connection_id").collect()
+    assert len(rows) == len(set(rows)) and max(r.tick for r in rows).replace(tzinfo=None).minute == 0
+
+
 def test_lenient_stats(spark):
     # made-up documents with duplicate keys, exponents, JSON null and truncation
     rows = [(1, '{"sync":{"standardSyncOutput":{"totalStats":{"recordsCommitted":0,"recordsCommitted":7,'
