@@ -25,7 +25,7 @@ never a component's smallest id while another member has one. Other columns are
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import WordHashes, gram_hashes, in_bitmap, key_bitmap, read_table, stored
+from syncscope.llm.shared import gram_hashes, in_bitmap, key_bitmap, read_table, stored, text_hashes
 from syncscope.operators.graph import connected_components
 from syncscope.plans.storage import ensure_checkpoint_dir
 
@@ -43,28 +43,29 @@ PAIRS_PER_POSTING = 4
 BATCH_ROWS = 500
 
 
-def shingle_set(text: bytes | None, size: int, memo: WordHashes) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``size`` words; a shorter text is one run."""
-    words = memo.of((text or b"").lower().split())  # both ASCII only: A-Z, and the blanks 0x20, 0x09-0x0D
-    return np.unique(gram_hashes(words, min(size, len(words)))) if len(words) else words
+def shingle_sets(texts: Iterable[bytes | None], size: int) -> Iterator[np.ndarray]:
+    """For each text, sorted distinct hashes of the runs of ``size`` words; a shorter text is one run."""
+    # lower() changes A-Z only
+    for words, runs in text_hashes(((text or b"").lower() for text in texts), size):
+        yield np.unique(runs) if len(words) >= size else gram_hashes(words, len(words)) if len(words) else words
 
 
-def _texts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list]]:
+def _texts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Iterator[bytes | None]]]:
     """Batches cut into parts of BATCH_ROWS rows, which bounds what is held at once."""
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH_ROWS):
             part = batch.slice(start, BATCH_ROWS)
-            yield part, part.column(column)
+            yield part, (text.as_py() for text in part.column(column))
 
 
 def _frequencies(spark: SparkSession, documents: DataFrame, size: int) -> np.ndarray:
     """How often the n-grams of each of COUNTERS hash slots occur, over all documents."""
 
     def count(batches):
-        memo, total, waiting, held = WordHashes(), np.zeros(COUNTERS, np.int64), [], 0
+        total, waiting, held = np.zeros(COUNTERS, np.int64), [], 0
         for _, texts in _texts(batches):
-            for text in texts:
-                waiting.append(shingle_set(text.as_py(), size, memo) % np.uint64(COUNTERS))
+            for found in shingle_sets(texts, size):
+                waiting.append(found % np.uint64(COUNTERS))
                 held += len(waiting[-1])
                 if held > 500_000:
                     total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS)
@@ -83,11 +84,9 @@ def _features(spark: SparkSession, documents: DataFrame, size: int, percent: int
     counts = spark.sparkContext.broadcast(_frequencies(spark, documents, size))
 
     def describe(batches):
-        memo = WordHashes()
         for batch, texts in _texts(batches):
             sizes, marks, prefixes = [], [], []
-            for text in texts:
-                found = shingle_set(text.as_py(), size, memo)
+            for found in shingle_sets(texts, size):
                 n = len(found)
                 kept = n - (percent * n + 99) // 100 + 1 if n else 0
                 order = np.lexsort((found, counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)]))[:kept]
@@ -116,9 +115,8 @@ def _sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, size: i
     """
 
     def build(batches):
-        memo = WordHashes()
         for batch, texts in _texts(batches):
-            found = [shingle_set(text.as_py(), size, memo) for text in texts]
+            found = list(shingle_sets(texts, size))
             ranges = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=RANGES) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),

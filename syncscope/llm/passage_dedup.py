@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import WordHashes, gram_hashes, in_bitmap, key_bitmap, read_table, stored
+from syncscope.llm.shared import in_bitmap, key_bitmap, read_table, stored, text_hashes
 
 LINE_WORDS = 8
 
@@ -79,11 +79,9 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
                           F.col("text").cast("binary").alias("text"))
 
     def mark(batches):
-        memo = WordHashes()
         for batch in batches:
             rows, places, lines = [], [], []
-            for i, text in enumerate(batch.column("text")):
-                hashes = gram_hashes(memo.of((text.as_py() or b"").split()), LINE_WORDS)
+            for i, (_, hashes) in enumerate(text_hashes(batch.column("text").to_pylist(), LINE_WORDS)):
                 found = fingerprints(hashes, window)
                 rows.append(np.full(len(found), i))
                 places.append(found)
@@ -96,16 +94,15 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
 
     marks = stored(spark, narrow.mapInArrow(mark, "doc_id long, key long, pos long, line long"), "passage-marks")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "pos")
-    originals = (marks.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                      .where("first != last").select("line", "first"))
+    originals = (marks.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+                      .where("first != last").select("line", "first", "n"))
     originals = stored(spark, originals, "passage-originals")
 
     def surround(batches):
-        memo = WordHashes()
         for batch in batches:
             lines, lefts, rights = [], [], []
-            for text, wanted in zip(batch.column("text"), batch.column("wanted")):
-                words = memo.of(text.as_py().split()).astype(np.uint32)
+            for (words, _), wanted in zip(text_hashes(batch.column("text").to_pylist()), batch.column("wanted")):
+                words = words.astype(np.uint32)
                 for item in wanted.as_py():
                     at = item["pos"]
                     lines.append(item["line"])
@@ -120,18 +117,22 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
     around = sources.join(wanted, "key").select("text", "wanted") \
                     .mapInArrow(surround, "line long, before binary, after binary")
 
-    later = marks.join(originals, "line").where(~F.struct("key", "pos").eqNullSafe(F.struct("first.key", "first.pos")))
-    matches = stored(spark, later.select("line", "key", "pos").join(around, "line")
-                                 .groupBy("key").agg(F.collect_list(F.struct("pos", "before", "after")).alias("places")),
+    around = stored(spark, around.join(originals.select("line", "first"), "line"), "passage-surroundings")
+    # A line that makes up a thousandth of all marks would fill one task. There are fewer than a thousand of these.
+    often = [row.line for row in originals.where(F.col("n") * 1000 > marks.count()).select("line").collect()]
+    is_often = F.col("line").isin(often)
+    later = (marks.where(~is_often).join(around, "line")
+                  .unionByName(marks.where(is_often).join(F.broadcast(around.where(is_often)), "line"))
+                  .where(~F.struct("key", "pos").eqNullSafe(F.struct("first.key", "first.pos"))))
+    matches = stored(spark, later.groupBy("key").agg(F.collect_list(F.struct("pos", "before", "after")).alias("places")),
                      "passage-matches")
 
     def cut(batches):
-        memo = WordHashes()
         for batch in batches:
             texts, counts = [], []
-            for text, places in zip(batch.column("text"), batch.column("places")):
-                text = text.as_py()
-                words = memo.of(text.split()).astype(np.uint32)
+            found = batch.column("text").to_pylist()
+            for text, (words, _), places in zip(found, text_hashes(found), batch.column("places")):
+                words = words.astype(np.uint32)
                 gone = np.zeros(len(words), bool)
                 for place in places.as_py():
                     at = place["pos"]

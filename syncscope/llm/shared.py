@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +11,11 @@ from pyspark.sql import functions as F
 
 from syncscope.plans.storage import work_dir
 
-WORD_MEMO = 150_000
 BITMAP_BITS = 1 << 25
+GROUP_BYTES = 200_000
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+IN_WORD = np.array([byte != 32 and not 9 <= byte <= 13 for byte in range(256)])
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,29 +34,73 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-class WordHashes(dict):
-    """Word (bytes) to 64-bit hash; a bounded memo, because texts repeat their words."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORD_MEMO:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of values, order included; as many as the shorter array has."""
+    n = min(len(first), len(second))
+    out = first[:n] * MIXER
+    out ^= out >> np.uint64(32)
+    out += second[:n]
+    out *= MIXER
+    out ^= out >> np.uint64(29)
+    return out
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word of ``text`` starts, and its hash.
 
-def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
-    """Hash of every run of ``size`` words; the size takes part, so runs of other sizes differ."""
-    count = max(0, len(word_hashes) - size + 1)
-    out = np.full(count, size, np.uint64)
-    for i in range(size):
-        out = (out + word_hashes[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
+    Words of up to 16 bytes are read as two numbers each, for the whole text at once.
+    """
+    raw = np.frombuffer(text + bytes(16), np.uint8)
+    word = np.zeros(len(text) + 2, bool)
+    word[1:-1] = IN_WORD[raw[:-16]]
+    edges = np.flatnonzero(word[1:] != word[:-1])
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(raw) - 7, np.uint64, raw, 0, (1,))  # those from every byte on
+    low = eight_bytes[starts] & FIRST_BYTES[np.minimum(sizes, 8)]
+    high = eight_bytes[starts + 8] & FIRST_BYTES[np.clip(sizes - 8, 0, 8)]
+    out = _joined(_joined(sizes.astype(np.uint64), low), high)
+    for i in np.flatnonzero(sizes > 16):
+        out[i] = xxhash.xxh64_intdigest(text[starts[i]:starts[i] + sizes[i]])
+    return starts, out
+
+
+def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words, put together from runs of 1, 2, 4 ... words."""
+    run, width, out, done = words, 1, None, 0
+    while width <= size:
+        if size & width:
+            out = run if out is None else _joined(out, run[done:])
+            done += width
+        width *= 2
+        if width <= size:
+            run = _joined(run, run[width // 2:])
     return out
 
 
+def text_hashes(texts: Iterable[bytes | None], size: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the hashes of its words and of its runs of ``size`` words.
+
+    Words end at the blanks 0x20 and 0x09 to 0x0D. Texts are hashed in groups of about
+    GROUP_BYTES, which spares short ones the fixed cost of array operations.
+    """
+    def hashed(group: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        starts, words = _word_hashes(b" ".join(group))
+        runs, first = gram_hashes(words, size), 0
+        for last in np.searchsorted(starts, np.cumsum([len(text) + 1 for text in group])).tolist():
+            yield words[first:last], runs[first:max(first, last - size + 1)]
+            first = last
+
+    group, held = [], 0
+    for text in texts:
+        group.append(text or b"")
+        held += len(group[-1])
+        if held >= GROUP_BYTES:
+            yield from hashed(group)
+            group, held = [], 0
+    if group:
+        yield from hashed(group)
+
+
 def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
     """A bitmap of fixed size (4 MB) that holds at least the given 64-bit keys.
 

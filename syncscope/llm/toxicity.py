@@ -29,10 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import WORD_MEMO, read_table, stored
+from syncscope.llm.shared import read_table, stored
 
 LEAST_CHI_SQUARE = 30.0
 MOST_FEATURES = 4096
+WORD_MEMO = 150_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
