@@ -113,7 +113,7 @@ def snapshot_diff(samples: DataFrame) -> DataFrame:
         F.max(F.when(F.col("__rank") == 1, F.col("cycle_id"))).alias("new_cycle"),
         F.max(F.when(F.col("__rank") == 2, F.col("cycle_id"))).alias("old_cycle"),
     ).where(F.col("old_cycle").isNotNull())
-    sets = _series_sets(samples)
+    sets = _series_sets(samples.join(last_two, ["instance", "cycle_id"], "left_semi"))
     new = sets.join(pair.select("instance", F.col("new_cycle").alias("cycle_id")), ["instance", "cycle_id"]) \
               .select("instance", "series", F.col("value").alias("new_value"), F.lit(True).alias("__in_new"))
     old = sets.join(pair.select("instance", F.col("old_cycle").alias("cycle_id")), ["instance", "cycle_id"]) \

@@ -12,7 +12,7 @@ from syncscope.functions.names import normalize_prefix
 from syncscope.operators import gauges, health, jobs as J, last_sync, samples as S
 from syncscope.operators.attempts import attempt_stats
 from syncscope.operators.connections import connection_inventory
-from syncscope.plans import collection
+from syncscope.plans import collection, exposition
 from syncscope.sources.tables import SCHEMAS
 from syncscope.streaming import streams
 
@@ -191,7 +191,7 @@ def test_streams_equal_batch(spark, sf001):
     assert jch == sorted(streams.job_count_history_stream_job(spark, sf001).collect())
 
 
-def test_snapshot_diff_brute_force(spark, sf001):
+def test_series_churn_brute_force(spark, sf001):
     samples = spark.read.parquet(os.path.join(sf001, "metric_samples.parquet"))
     churn = {(r.instance, r.cycle_id): (r.added, r.removed, r.kept) for r in S.series_churn(samples).collect()}
     keyed = S.keyed_samples(samples).select("instance", "cycle_id", "ts", "series").collect()
@@ -206,3 +206,29 @@ def test_snapshot_diff_brute_force(spark, sf001):
             p, c = sets[(inst, prev)], sets[(inst, cur)]
             expected[(inst, cur)] = (len(c - p), len(p - c), len(c & p))
     assert churn == expected
+
+
+def test_snapshot_diff_brute_force(spark, sf001):
+    samples = spark.read.parquet(os.path.join(sf001, "metric_samples.parquet"))
+    cycles = {}
+    for r in S.keyed_samples(samples).collect():
+        cycles.setdefault(r.instance, {}).setdefault((r.ts, r.cycle_id), {})[r.series] = r.value
+    expected = set()
+    for instance, published in cycles.items():
+        if len(published) < 2:
+            continue
+        old, new = (published[c] for c in sorted(published)[-2:])
+        for series in old.keys() | new.keys():
+            if series not in old or series not in new:
+                expected.add((instance, series, "added" if series in new else "removed"))
+            elif repr(old[series]) != repr(new[series]):
+                expected.add((instance, series, "changed"))
+    assert expected
+    assert {(r.instance, r.series, r.change) for r in S.snapshot_diff(samples).collect()} == expected
+
+
+def test_exposition_is_written_as_text_in_order(spark, sf001, tmp_path):
+    out = str(tmp_path / "text")
+    lines = [r.line for r in exposition.exposition_render_job(spark, sf001, output_dir=out).orderBy("pos").collect()]
+    files = list((tmp_path / "text").glob("instance=*/*.txt"))
+    assert len(files) == 1 and files[0].read_text().splitlines() == lines and lines
