@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import gram_hashes, in_bitmap, key_bitmap, read_table, stored, text_hashes
+from syncscope.llm.shared import bitmap_holds, gram_hashes, in_bitmap, key_bitmap, read_table, stored, text_hashes
 from syncscope.operators.graph import connected_components
 from syncscope.plans.storage import ensure_checkpoint_dir
 
@@ -113,17 +113,18 @@ def _sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, size: i
 
     A class goes by the key of its first document, so no text and no set is shuffled.
     """
+    wanted = spark.sparkContext.broadcast(key_bitmap(classes, "cls"))
 
     def build(batches):
-        for batch, texts in _texts(batches):
+        # Filtered here, as a filter before this step would hold a second Python process per task.
+        for batch, texts in _texts(batch.filter(bitmap_holds(wanted.value, batch.column("key"))) for batch in batches):
             found = list(shingle_sets(texts, size))
             ranges = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=RANGES) for s in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
                  pa.array(ranges, pa.list_(pa.int64()))], ["cls", "items", "ranges"])
 
-    wanted = _keyed(documents).where(in_bitmap(spark, key_bitmap(classes, "cls"), F.col("key")))
-    return wanted.select("key", "text").mapInArrow(build, "cls long, items array<long>, ranges array<long>")
+    return _keyed(documents).select("key", "text").mapInArrow(build, "cls long, items array<long>, ranges array<long>")
 
 
 def _needed(n, m, percent: int):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,15 +118,18 @@ def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
     return out.reshape(-1)
 
 
+def bitmap_holds(bitmap: np.ndarray, keys: pa.Array) -> pa.Array:
+    """For each key, whether it may be among the keys of a :func:`key_bitmap`."""
+    slot = np.mod(keys.to_numpy(zero_copy_only=False), BITMAP_BITS)
+    return pa.array((bitmap[slot >> 3] >> (slot & 7) & 1).astype(bool))
+
+
 def in_bitmap(spark: SparkSession, bitmap: np.ndarray, key: Column) -> Column:
-    """Whether ``key`` may be among the keys of a :func:`key_bitmap`."""
+    """:func:`bitmap_holds` for a column without nulls."""
     shared = spark.sparkContext.broadcast(bitmap)
 
-    @F.pandas_udf("boolean")
-    def probe(keys):
-        import pandas as pd
-
-        slot = np.mod(keys.to_numpy(np.int64), BITMAP_BITS)
-        return pd.Series((shared.value[slot >> 3] >> (slot & 7) & 1).astype(bool))
+    @F.arrow_udf("boolean")
+    def probe(keys: pa.Array) -> pa.Array:
+        return bitmap_holds(shared.value, keys)
 
     return probe(key)
