@@ -6,9 +6,11 @@ documents that meet on a prefix n-gram are compared. Each such pair must then pa
 
 * a length filter (the sizes alone allow the similarity),
 * a positional filter (so do the places of the shared n-gram),
-* a suffix filter (so do the counts of both sets in 16 hash ranges),
+* a suffix filter: cut the hashes into RANGES ranges. Where one set has an odd count and the
+  other an even one, an n-gram is missing from one of them, which bounds the overlap,
 
-and is verified once on the whole sets.
+and is verified once on the whole sets. The filters need 256 bytes a document, so whole sets
+are built and shuffled only for documents that are left in a pair.
 
 Rarity comes from a table of 2^20 counters over all documents. Any fixed order is exact;
 the counters only keep frequent n-grams out of the prefixes.
@@ -25,7 +27,7 @@ never a component's smallest id while another member has one. Other columns are
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ from syncscope.operators.graph import connected_components
 from syncscope.plans.storage import ensure_checkpoint_dir
 
 COUNTERS = 1 << 20
-RANGES = 16
+RANGES = 2048
 PAIRS_PER_POSTING = 4
 BATCH_ROWS = 500
 
@@ -76,30 +78,33 @@ def _frequencies(spark: SparkSession, documents: DataFrame, size: int) -> np.nda
 
     parts = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "counts binary")
     return np.frombuffer(parts.rdd.map(lambda r: bytes(r[0])).treeReduce(
-        lambda a, b: (np.frombuffer(a, np.uint32) + np.frombuffer(b, np.uint32)).tobytes()), np.uint32)
+        lambda a, b: (np.frombuffer(a, np.uint32) + np.frombuffer(b, np.uint32)).tobytes(), depth=3), np.uint32)
 
 
 def _features(spark: SparkSession, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: its key, the set's size and 128-bit fingerprint, and the rare-first prefix."""
+    """Per row: its key, the set's size, 128-bit fingerprint and parities, and the rare-first prefix."""
     counts = spark.sparkContext.broadcast(_frequencies(spark, documents, size))
 
     def describe(batches):
         for batch, texts in _texts(batches):
-            sizes, marks, prefixes = [], [], []
+            sizes, marks, parities, prefixes = [], [], [], []
             for found in shingle_sets(texts, size):
                 n = len(found)
                 kept = n - (percent * n + 99) // 100 + 1 if n else 0
                 order = np.lexsort((found, counts.value[(found % np.uint64(COUNTERS)).astype(np.int64)]))[:kept]
                 sizes.append(n)
                 marks.append(xxhash.xxh128_digest(found.tobytes()) if n else None)
+                odd = np.bincount((found >> np.uint64(53)).astype(np.int64), minlength=RANGES) & 1
+                parities.append(np.packbits(odd.astype(bool)).view(np.int64))
                 prefixes.append(found[order].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("key"), pa.array(sizes, pa.int64()),
-                 pa.array(marks, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "key", "n", "mark", "prefix"])
+                 pa.array(marks, pa.binary()), pa.array(parities, pa.list_(pa.int64())),
+                 pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "key", "n", "mark", "parities", "prefix"])
 
     described = _keyed(documents).mapInArrow(
-        describe, "doc_id long, key long, n long, mark binary, prefix array<long>")
+        describe, "doc_id long, key long, n long, mark binary, parities array<long>, prefix array<long>")
     return described.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -109,7 +114,7 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def _sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """(cls, items, ranges): the whole sets of at least the given classes.
+    """(cls, items): the whole sets of at least the given classes.
 
     A class goes by the key of its first document, so no text and no set is shuffled.
     """
@@ -118,13 +123,10 @@ def _sets(spark: SparkSession, documents: DataFrame, classes: DataFrame, size: i
     def build(batches):
         # Filtered here, as a filter before this step would hold a second Python process per task.
         for batch, texts in _texts(batch.filter(bitmap_holds(wanted.value, batch.column("key"))) for batch in batches):
-            found = list(shingle_sets(texts, size))
-            ranges = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=RANGES) for s in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
-                 pa.array(ranges, pa.list_(pa.int64()))], ["cls", "items", "ranges"])
+            items = pa.array([found.view(np.int64) for found in shingle_sets(texts, size)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), items], ["cls", "items"])
 
-    return _keyed(documents).select("key", "text").mapInArrow(build, "cls long, items array<long>, ranges array<long>")
+    return _keyed(documents).select("key", "text").mapInArrow(build, "cls long, items array<long>")
 
 
 def _needed(n, m, percent: int):
@@ -144,19 +146,31 @@ def _candidates(rows: DataFrame, percent: int) -> DataFrame:
                 .groupBy("a", "b").agg(F.min("ok").alias("ok")).where("ok").select("a", "b"))
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, linked) for every pair, by the suffix filter and then the whole sets."""
-    left = sets.select(F.col("cls").alias("a"), F.col("items").alias("x"), F.col("ranges").alias("p"))
-    right = sets.select(F.col("cls").alias("b"), F.col("items").alias("y"), F.col("ranges").alias("q"))
-    need = _needed(F.size("x"), F.size("y"), percent)
-    most = F.aggregate(F.zip_with("p", "q", lambda i, j: F.least(i, j)), F.lit(0).cast("long"), lambda s, v: s + v)
-    linked = F.when(most < need, False).otherwise(F.size(F.array_intersect("x", "y")) >= need)
-    return pairs.join(left, "a").join(right, "b").select("a", "b", linked.alias("linked"))
+def _possible(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
+    """(a, b, possible) for every pair: whether it passes the suffix filter."""
+    left = parities.select(F.col("cls").alias("a"), F.col("n").alias("n"), F.col("parities").alias("p"))
+    right = parities.select(F.col("cls").alias("b"), F.col("n").alias("m"), F.col("parities").alias("q"))
+    differ = F.aggregate(F.zip_with("p", "q", lambda i, j: F.bit_count(i.bitwiseXOR(j))), F.lit(0), lambda s, v: s + v)
+    possible = F.col("n") + F.col("m") - differ >= 2 * _needed(F.col("n"), F.col("m"), percent)
+    return pairs.join(left, "a").join(right, "b").select("a", "b", possible.alias("possible"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
+    left = sets.select(F.col("cls").alias("a"), F.col("items").alias("x"))
+    right = sets.select(F.col("cls").alias("b"), F.col("items").alias("y"))
+    enough = F.size(F.array_intersect("x", "y")) >= _needed(F.size("x"), F.size("y"), percent)
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+
 
+def _components(spark: SparkSession, postings: DataFrame, parities: DataFrame, percent: int,
+                sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(cls, comp) of all classes that link with another one.
 
-def _components(spark: SparkSession, postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(cls, comp) of all classes that link with another one. postings: (gram, cls, n, pos)."""
-    checked = spark.createDataFrame([], "a long, b long, linked boolean")
+    postings: (gram, cls, n, pos). parities: (cls, n, parities). sets_of: the whole sets of given classes.
+    """
+    checked = spark.createDataFrame([], "a long, b long, possible boolean")
+    links = spark.createDataFrame([], "a long, b long")
     comps = spark.createDataFrame([], "cls long, comp long")
     rows, before, seed = postings.count(), None, 0
     while True:
@@ -178,8 +192,11 @@ def _components(spark: SparkSession, postings: DataFrame, sets: DataFrame, perce
         else:
             met = outside.withColumn("other", F.col("top.other"))
         pairs = _candidates(met, percent).join(checked, ["a", "b"], "left_anti")
-        checked = checked.unionByName(_verify(pairs, sets, percent)).checkpoint()
-        comps = connected_components(spark, checked.where("linked").select("a", "b")) \
+        new = _possible(pairs, parities, percent).checkpoint()
+        checked, left = checked.unionByName(new), new.where("possible").select("a", "b")
+        sets = sets_of(left.select(F.explode(F.array("a", "b")).alias("cls")))
+        links = links.unionByName(_linked(left, sets, percent)).checkpoint()
+        comps = connected_components(spark, links) \
             .select(F.col("node").alias("cls"), F.col("component").alias("comp"))
         if last:
             return comps
@@ -206,10 +223,15 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     postings = stored(spark, postings.where(in_bitmap(spark, key_bitmap(met, "gram"), F.col("gram"))).join(met, "gram")
                       .withColumn("similar", F.coalesce(similar, F.lit(False))).where("similar").drop("similar"), "ngram-postings")
 
-    sets = stored(spark, _sets(spark, documents, postings.select("cls").distinct(), size), "ngram-sets")
-    if rows.join(classes.select(F.col("cls").alias("key")), "key", "left_semi").count() > classes.count():
-        sets = sets.dropDuplicates(["cls"])  # some rows repeat both id and text
-    comps = _components(spark, postings, sets, percent)
+    repeated = rows.join(classes.select(F.col("cls").alias("key")), "key", "left_semi").count() > classes.count()
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        sets = stored(spark, _sets(spark, documents, wanted, size), "ngram-sets")
+        return sets.dropDuplicates(["cls"]) if repeated else sets  # some rows repeat both id and text
+
+    parities = (rows.join(classes.select("row"), "row", "left_semi").select(F.col("key").alias("cls"), "n", "parities")
+                    .join(postings.select("cls").distinct(), "cls", "left_semi"))
+    comps = _components(spark, postings, stored(spark, parities, "ngram-parities"), percent, sets_of)
 
     named = classes.join(comps, "cls", "left").withColumn("comp", F.coalesce("comp", "cls"))
     smallest = named.groupBy("comp").agg(F.min("doc_id").alias("component_id"))
