@@ -11,9 +11,13 @@ more are certain to share a fingerprint.
 2. Each original sends the hashes of the words around it to the later places.
 3. A later place extends the match word by word both ways. If the match spans
    ``min_words`` words or more, its words are deleted.
+4. Later places may share more with each other than with the original, for example if the
+   original has a word changed. So every run of ``min_words`` words around a fingerprint that
+   the original doesn't hold is hashed. Runs are grouped by hash, and all but the first place
+   of each are deleted.
 
-A copied run that is longer than the words sent holds further fingerprints, so it is
-deleted to its ends. The first place of a passage always stays.
+A word is therefore deleted exactly if it lies in a run of ``min_words`` words that an earlier
+place holds. No pairs of later places are formed.
 
 Odd input: null and empty texts are kept as they are. A passage that repeats within one
 document is deleted there too. Rows that repeat both id and text are one document and stay
@@ -53,13 +57,16 @@ def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.flatnonzero(hashes <= high)
 
 
-def cut_words(text: bytes, gone: np.ndarray) -> bytes:
-    """``text`` without the words marked in ``gone`` and the blanks that follow each of them."""
+def cut_words(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
+    """``text`` without the words from pos to end of each span and the blanks that follow them, and how many these are."""
     raw = np.frombuffer(text, np.uint8)
     word = ~((raw == 32) | ((raw >= 9) & (raw <= 13)))
     starts = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
+    gone = np.zeros(len(starts), bool)
+    for span in spans:
+        gone[span["pos"]:span["end"]] = True
     index = np.cumsum(np.bincount(starts, minlength=len(raw))) - 1  # the word that each byte is in or follows
-    return raw[(index < 0) | ~gone[np.maximum(index, 0)]].tobytes()
+    return raw[(index < 0) | ~gone[np.maximum(index, 0)]].tobytes(), int(gone.sum())
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> int:
@@ -69,6 +76,16 @@ def _common(a: np.ndarray, b: np.ndarray) -> int:
     return int(differ[0]) if len(differ) else n
 
 
+def _join_firsts(places: DataFrame, firsts: DataFrame, key: str, often: DataFrame) -> DataFrame:
+    """``places`` joined with the one row of ``firsts`` for their key.
+
+    A key that makes up a thousandth of all places would fill one task. ``often`` holds these, fewer than a thousand.
+    """
+    is_often = F.col(key).isin([row[0] for row in often.select(key).collect()])
+    return (places.where(~is_often).join(firsts, key)
+                  .unionByName(places.where(is_often).join(F.broadcast(firsts.where(is_often)), key)))
+
+
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_words: int = 50) -> DataFrame:
     """``documents`` with repeated passages cut out of ``text``, and n_removed_words added."""
     window = min_words - LINE_WORDS + 1
@@ -118,45 +135,67 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
                     .mapInArrow(surround, "line long, before binary, after binary")
 
     around = stored(spark, around.join(originals.select("line", "first"), "line"), "passage-surroundings")
-    # A line that makes up a thousandth of all marks would fill one task. There are fewer than a thousand of these.
-    often = [row.line for row in originals.where(F.col("n") * 1000 > marks.count()).select("line").collect()]
-    is_often = F.col("line").isin(often)
-    later = (marks.where(~is_often).join(around, "line")
-                  .unionByName(marks.where(is_often).join(F.broadcast(around.where(is_often)), "line"))
-                  .where(~F.struct("key", "pos").eqNullSafe(F.struct("first.key", "first.pos"))))
+    later = _join_firsts(marks, around, "line", originals.where(F.col("n") * 1000 > marks.count())) \
+        .where(~F.struct("key", "pos").eqNullSafe(F.struct("first.key", "first.pos")))
     matches = stored(spark, later.groupBy("key").agg(F.collect_list(F.struct("pos", "before", "after")).alias("places")),
                      "passage-matches")
 
-    def cut(batches):
+    def compare(batches):
+        """Stretches that the original holds (run is null), and the runs around fingerprints that it doesn't hold."""
         for batch in batches:
-            texts, counts = [], []
-            found = batch.column("text").to_pylist()
-            for text, (words, _), places in zip(found, text_hashes(found), batch.column("places")):
+            rows, starts, ends, runs = [], [], [], []
+            for i, ((words, hashes), places) in enumerate(zip(text_hashes(batch.column("text").to_pylist(), min_words),
+                                                              batch.column("places"))):
                 words = words.astype(np.uint32)
-                gone = np.zeros(len(words), bool)
+                gone, unsettled, settled = np.zeros(len(words), bool), np.zeros(len(hashes), bool), []
                 for place in places.as_py():
                     at = place["pos"]
                     left = _common(words[max(0, at - before):at][::-1], np.frombuffer(place["before"], np.uint32))
                     right = _common(words[at:at + after], np.frombuffer(place["after"], np.uint32))
+                    unsettled[max(0, at - window + 1):at + 1] = True
                     if left + right >= min_words:
                         gone[at - left:at + right] = True
-                texts.append(cut_words(text, gone) if gone.any() else text)
-                counts.append(int(gone.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(texts, pa.binary()), pa.array(counts, pa.int64())],
-                ["key", "text", "n"])
+                        settled.append((at - left, at + right - min_words + 1))
+                for start, end in settled:
+                    unsettled[start:end] = False
+                edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+                open_runs = np.flatnonzero(unsettled)
+                rows.append(np.full(len(edges) // 2 + len(open_runs), i))
+                starts += [edges[::2], open_runs]
+                ends += [edges[1::2], open_runs + min_words]
+                runs += [pa.nulls(len(edges) // 2, pa.int64()), pa.array(hashes[open_runs].view(np.int64))]
+            if rows:
+                taken = batch.select(["doc_id", "key"]).take(pa.array(np.concatenate(rows)))
+                yield pa.RecordBatch.from_arrays(
+                    [*taken.columns, pa.array(np.concatenate(starts)), pa.array(np.concatenate(ends)), pa.concat_arrays(runs)],
+                    ["doc_id", "key", "pos", "end", "run"])
 
     touched = narrow.where(in_bitmap(spark, key_bitmap(matches, "key"), F.col("key"))).dropDuplicates(["key"])
-    changed = touched.join(matches, "key").select("key", "text", "places") \
-                     .mapInArrow(cut, "key long, text binary, n long").where("n > 0") \
-                     .select(F.col("key").alias("__key"), F.col("text").cast("string").alias("__text"), F.col("n").alias("__n"))
-    changed = stored(spark, changed, "passage-changes")
-    maybe = keyed.withColumn("__maybe", in_bitmap(spark, key_bitmap(changed, "__key"), F.col("__key")))
+    stretches = stored(spark, touched.join(matches, "key").select("doc_id", "key", "text", "places")
+                                     .mapInArrow(compare, "doc_id long, key long, pos long, end long, run long"), "passage-stretches")
+    runs = stretches.where("run is not null")
+    repeated = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count(F.lit(1)).alias("n"))
+                    .where("first != last").select("run", "first", "n"))
+    repeated = stored(spark, repeated, "passage-runs")
+    copies = _join_firsts(runs, repeated, "run", repeated.where(F.col("n") * 1000 > runs.count())) \
+        .where(~F.struct("key", "pos").eqNullSafe(F.struct("first.key", "first.pos")))
+    spans = (stretches.where("run is null").select("key", "pos", "end").unionByName(copies.select("key", "pos", "end"))
+                      .groupBy(F.col("key").alias("__key")).agg(F.collect_list(F.struct("pos", "end")).alias("__spans")))
+    spans = stored(spark, spans, "passage-spans")
+
+    @F.arrow_udf("struct<text: binary, n: bigint>")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        done = [cut_words(text, found) if found else (text, 0) for text, found in zip(texts.to_pylist(), spans.to_pylist())]
+        return pa.StructArray.from_arrays([pa.array([text for text, _ in done], pa.binary()),
+                                           pa.array([n for _, n in done], pa.int64())], ["text", "n"])
+
+    maybe = keyed.withColumn("__maybe", in_bitmap(spark, key_bitmap(spans, "__key"), F.col("__key")))
     kept = [c for c in documents.columns if c != "n_removed_words"]
     untouched = maybe.where(~F.col("__maybe")).select(*kept, F.lit(0).cast("long").alias("n_removed_words"))
-    cleaned = maybe.where("__maybe").join(changed, "__key", "left").select(
-        *[F.coalesce("__text", "text").alias("text") if c == "text" else F.col(f"`{c}`") for c in kept],
-        F.coalesce("__n", F.lit(0)).cast("long").alias("n_removed_words"))
+    cleaned = maybe.where("__maybe").join(spans, "__key", "left") \
+                   .withColumn("__cut", cut(F.col("text").cast("binary"), F.col("__spans"))).select(
+        *[F.col("__cut.text").cast("string").alias("text") if c == "text" else F.col(f"`{c}`") for c in kept],
+        F.col("__cut.n").alias("n_removed_words"))
     return untouched.unionByName(cleaned)
 
 

@@ -74,3 +74,32 @@ def test_a_passage_repeated_in_one_document_is_cut_there(spark):
     rows = spark.createDataFrame([(1, f"{passage} and {passage} end", "a")], SCHEMA)
     assert remove_repeated_passages(spark, rows).first().text == f"{passage} and end"
     assert remove_repeated_passages(spark, rows.where(F.lit(False))).count() == 0
+
+
+def without_repeated_runs(rows, size):
+    """Every text without the words that lie in a run of ``size`` words which an earlier place holds."""
+    seen, out = set(), {}
+    for doc_id, text, _ in rows:
+        w = text.split()
+        gone = set()
+        for i in range(len(w) - size + 1):
+            run = tuple(w[i:i + size])
+            if run in seen:
+                gone.update(range(i, i + size))
+            seen.add(run)
+        out[doc_id] = (" ".join(word for i, word in enumerate(w) if i not in gone), len(gone))
+    return out
+
+
+def test_copies_of_a_passage_are_cut_when_the_first_one_is_edited(spark):
+    rows = []
+    for group in range(12):  # an edited first copy, then exact ones and a few edited elsewhere
+        passage = words(1000 + group, 52 + 4 * group)
+        for copy in range(10):
+            held = list(passage)
+            if copy in (0, 4, 7):
+                held[len(held) // (2 + copy)] = f"new{copy}"
+            own = words(5000 + 100 * group + copy, 30)
+            rows.append((100 * group + copy, " ".join(own[:15] + held + own[15:]), "k"))
+    got = remove_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.text.strip(), r.n_removed_words) for r in got} == without_repeated_runs(rows, 50)
