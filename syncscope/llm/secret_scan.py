@@ -35,6 +35,13 @@ class Rule(NamedTuple):
 
 
 ASSIGNED = """((?i:password|passwd|secret|token|api_?key))["']?\\x20*[:=]\\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# A private key from its BEGIN line to its END line. If another marker or nothing follows instead, the lines
+# of base64 that come next belong to it. Line ends may be written as \\n. No loop backtracks, so long texts are safe.
+KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+TO_END_LINE = f"[^-]*+(?:-{{1,4}}+[^-]++)*+-----END {KEY_LABEL}"
+KEY_LINES = (r"(?:(?:[\s>]|\\[nr])++(?:Proc-Type|DEK-Info): [^\r\n\\]++)*+"
+             r"(?:(?:(?:[\s>]|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++"
+             r"(?:(?:[\r\n>]|\\[nr])++[A-Za-z0-9+/=]{1,15}+(?![^\r\n\"'\\]))?+)?+")
 BASE_RULES = (
     Rule("assign", ASSIGNED, group=2, least=6),
     Rule("access", "AKIA[A-Z0-9]+", least=20),
@@ -42,7 +49,7 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("private_key", "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", f"-----BEGIN {KEY_LABEL}(?:{TO_END_LINE}|{KEY_LINES})"),
     Rule("forge_token", "gh[opsur]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{36,}"),
     Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]{10,}"),
 )

@@ -51,6 +51,21 @@ def test_secrets_are_found_by_position_and_masked(spark):
     assert masked[0] == "é😀 [assign]' end" and masked[4] == texts[4] and masked[6] is None
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made-up keys: base64 letters without meaning.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(["MIIEab+/" * 8] * 400 + ["Zz09aQ=="])
+    sealed = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{body}"
+    texts = [f"see {begin}\n{body}\n{end} then", f"see {begin}\n{sealed}\n{end} then", f"see {begin}\n{body}\nthen more", f"see {begin}\n{sealed}",
+             (f"see {begin}\n{body}\n{end} then").replace("\n", "\\n"), f"see {begin}\n{body}\n\n{begin}\n{body}\n{end} then",
+             f"see {begin} in a text " + "of many - words " * 20000]
+    masked = redact_secrets(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    key = "see [private_key]"
+    assert {r.doc_id: r.text for r in masked} == {
+        0: f"{key} then", 1: f"{key} then", 2: f"{key}\nthen more", 3: key, 4: f"{key} then", 5: f"{key}\n\n[private_key] then",
+        6: texts[6].replace(begin, "[private_key]")}
+
+
 def test_trigram_queries():
     assert trigram_query("ab?cde") == [{"acd", "cde"}, {"abc", "bcd", "cde"}]
     assert trigram_query("[0-9]{9}") is None and trigram_query("key[0-9]+|x") is None
