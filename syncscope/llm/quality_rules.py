@@ -2,11 +2,15 @@
 
 Every document gets a few counts (words, symbols, repeated lines and phrases). Their shares
 go into quantile sketches per language and source, which Spark merges across tasks. A
-document is dropped when a share lies far outside the middle half of its group: above the
-upper quartile by more than SPREAD times the distance between the quartiles, and by more
-than a small tolerance. Groups of fewer than ``min_rows`` documents use the thresholds of
-their language, and small languages those of all documents. Two fixed rules come first: at
-least 50 words, and at most half of the words in repeated phrases.
+document is dropped when a share lies far above most of its group: above the 90th
+percentile by more than SPREAD times the distance from there to the median. Most texts hold
+no symbols or repeats at all, so lower percentiles say nothing, and higher ones describe the
+junk itself. Where even the 90th percentile is zero, a small tolerance is the limit.
+
+No group allows more than its language or all documents do, so a source full of junk can't
+raise its own limit. Groups and languages of fewer than ``min_rows`` documents have no
+limits of their own. Two fixed rules come first: at least 50 words, and at most half of the
+words in repeated phrases.
 
 Only DataFrame functions are used. Odd input: null, empty and blank texts have zero counts
 and are dropped; null languages and sources are groups like others; repeated rows count as
@@ -22,12 +26,12 @@ from syncscope.llm.shared import read_table, stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SPREAD = 3.0
+SPREAD = 6.0
 SKETCH_K = 400
-# Share of a document: counts to divide, and how far above the upper quartile it may lie in any group.
+# Share of a document: counts to divide, and what is allowed in any group.
 SHARES = {
     "symbol_share": ("n_symbols", "word_chars", 0.03),
-    "repeat_share": ("n_repeat_words", "n_words", 0.10),
+    "repeat_share": ("n_repeat_words", "n_words", 0.03),
     "line_share": ("n_dup_lines", "n_lines", 0.10),
 }
 
@@ -71,8 +75,8 @@ def text_counts(documents: DataFrame) -> DataFrame:
 def _limits(sketches: DataFrame, prefix: str, keys: list[str]) -> DataFrame:
     """The largest share each group of sketches allows."""
     def limit(name: str, tolerance: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(SPREAD * (high - low), F.lit(tolerance))
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.9))
+        return F.greatest(high + SPREAD * (high - low), F.lit(tolerance))
 
     return sketches.select(*[F.col(k).alias(f"{prefix}_{k}") for k in keys],
                            F.struct(*[limit(name, tolerance).alias(name) for name, (_, _, tolerance) in SHARES.items()]).alias(prefix),
@@ -96,8 +100,10 @@ def apply_quality_rules(spark: SparkSession, documents: DataFrame, min_rows: int
     overall = _limits(groups.groupBy(F.lit(1).alias("one")).agg(*merged, F.sum("n").alias("n")), "all", ["one"])
     limits = (by_source.join(by_lang, F.col("own_lang").eqNullSafe(F.col("wide_lang")))
                        .join(overall, F.lit(1) == F.col("all_one"))
-                       .select("own_lang", "own_source", F.when(F.col("own_n") >= min_rows, F.col("own"))
-                               .when(F.col("wide_n") >= min_rows, F.col("wide")).otherwise(F.col("all")).alias("limit")))
+                       .select("own_lang", "own_source", F.struct(*[
+                           F.least(F.when(F.col("own_n") >= min_rows, F.col(f"own.{name}")),  # nulls don't count
+                                   F.when(F.col("wide_n") >= min_rows, F.col(f"wide.{name}")), F.col(f"all.{name}")).alias(name)
+                           for name in SHARES]).alias("limit")))
     within = F.lit(True)
     for name in SHARES:
         within = within & (F.col(name) <= F.col(f"limit.{name}"))

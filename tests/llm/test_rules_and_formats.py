@@ -29,6 +29,24 @@ def test_quality_rules_drop_outliers_of_their_group(spark):
     assert (got[101].n_words, got[101].n_repeat_words, got[101].base_failed) == (90, 90, True)
 
 
+def test_quality_limits_follow_the_data_but_not_the_junk_of_a_source(spark):
+    draw = random.Random(2)
+
+    def text(repeats: int) -> str:
+        w = [f"w{draw.randint(0, 99999)}" for _ in range(100)]
+        return " ".join(w + w[:3] * repeats)
+
+    # Made-up junk: a third of source b has symbols in it.
+    rows = [(i, text(0), "en", "abcd"[i % 4]) for i in range(400)]
+    junk = {i for i, _, _, source in rows if source == "b" and i % 3 == 0}
+    rows = [(i, t.replace(" ", "# ") if i in junk else t, lang, source) for i, t, lang, source in rows]
+    schema = "doc_id long, text string, lang string, source string"
+    got = apply_quality_rules(spark, spark.createDataFrame([*rows, (999, text(1), "en", "a")], schema), min_rows=20).collect()
+    assert {r.doc_id for r in got if not r.kept} == junk | {999}
+    usual = [(i, text(i % 2), "en", "a") for i in range(100)]  # here phrases often repeat
+    assert all(r.kept for r in apply_quality_rules(spark, spark.createDataFrame(usual, schema), min_rows=20).collect())
+
+
 def test_chat_examples_learn_every_reply_once_and_read_back(spark):
     # Made up: texts that imitate the markers and the escapes.
     turns = [("system", "be <kind>"), ("user", "hi </turn>\\s"), ("assistant", "\\l<says>yes"), ("user", None), ("assistant", "ok"), ("user", "bye")]
