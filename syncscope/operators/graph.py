@@ -3,9 +3,9 @@
 Connected components by minimum-label propagation with pointer jumping: every round each
 id takes the smallest label among itself and its neighbours, then jumps to its label's
 label. Each round is a join and an aggregate over the edge list (no group is collected
-into one task) and ends in a reliable checkpoint in ``spark.checkpoint.dir``, so that
-plans stay small and a lost executor repeats one round at most. The loop ends when a round
-changes no label.
+into one task) and is stored under ``spark.checkpoint.dir`` and read back, so that plans and
+their size estimates stay small and a lost executor repeats one round at most. The loop ends
+when a round changes no label.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncscope.functions.columns import is_live
-from syncscope.plans.storage import ensure_checkpoint_dir
+from syncscope.plans.storage import stored
 from syncscope.sources.tables import read_table
 
 
@@ -30,17 +30,17 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     component is the smallest id of the node's component. An id whose only edges lead to
     itself is a component of its own.
     """
-    ensure_checkpoint_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near")) \
-                 .select("node", F.least("node", "near").alias("label")).checkpoint()
+    both = stored(spark, edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(),
+                  "component-edges")
+    labels = stored(spark, both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+                               .select("node", F.least("node", "near").alias("label")), "component-labels")
     while True:
         near = both.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(F.col("a").alias("node")) \
                    .agg(F.min("label").alias("near"))
         stepped = labels.join(near, "node").select("node", "label", F.least("label", "near").alias("step"))
         jump = labels.select(F.col("node").alias("step"), F.col("label").alias("jump"))
-        jumped = stepped.join(jump, "step").select("node", F.least("step", "jump").alias("label"),
-                                                   (F.least("step", "jump") != F.col("label")).alias("changed")).checkpoint()
+        jumped = stored(spark, stepped.join(jump, "step").select(
+            "node", F.least("step", "jump").alias("label"), (F.least("step", "jump") != F.col("label")).alias("changed")), "component-labels")
         labels = jumped.select("node", "label")
         if jumped.where("changed").isEmpty():
             return labels.select("node", F.col("label").alias("component"))

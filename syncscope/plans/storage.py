@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -40,6 +40,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to shared storage and read back, which cuts its lineage.
+
+    Later steps then survive lost executors without recomputing it, and ids that Spark
+    assigned while writing stay fixed. Unlike ``DataFrame.checkpoint``, which keeps the size
+    estimate of the plan it replaces, a table read back is as large as its files. In a loop of
+    joins the kept estimates would multiply into numbers of thousands of digits.
+    """
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def new_batch() -> int:
     """A batch number that no other write uses."""
     return uuid.uuid4().int >> 65
