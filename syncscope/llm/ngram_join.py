@@ -35,14 +35,12 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import bitmap_holds, gram_hashes, in_bitmap, key_bitmap, read_table, stored, text_hashes
+from syncscope.llm.shared import bitmap_holds, gram_hashes, in_bitmap, key_bitmap, read_table, small_batches, stored, text_hashes
 from syncscope.operators.graph import connected_components
-from syncscope.plans.storage import ensure_checkpoint_dir
 
 COUNTERS = 1 << 20
 RANGES = 2048
 PAIRS_PER_POSTING = 4
-BATCH_ROWS = 500
 
 
 def shingle_sets(texts: Iterable[bytes | None], size: int) -> Iterator[np.ndarray]:
@@ -52,12 +50,10 @@ def shingle_sets(texts: Iterable[bytes | None], size: int) -> Iterator[np.ndarra
         yield np.unique(runs) if len(words) >= size else gram_hashes(words, len(words)) if len(words) else words
 
 
-def _texts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Iterator[bytes | None]]]:
-    """Batches cut into parts of BATCH_ROWS rows, which bounds what is held at once."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, BATCH_ROWS):
-            part = batch.slice(start, BATCH_ROWS)
-            yield part, (text.as_py() for text in part.column(column))
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[bytes | None]]]:
+    """Short batches, each with its texts one by one."""
+    for part in small_batches(batches):
+        yield part, (text.as_py() for text in part.column("text"))
 
 
 def _frequencies(spark: SparkSession, documents: DataFrame, size: int) -> np.ndarray:
@@ -177,10 +173,10 @@ def _components(spark: SparkSession, postings: DataFrame, parities: DataFrame, p
         labelled = (postings.join(comps, "cls", "left")
                             .withColumn("comp", F.coalesce("comp", "cls")))
         member = F.struct(F.xxhash64("cls", "gram", F.lit(seed)).alias("draw"), "cls", "n", "pos")
-        groups = (labelled.groupBy("gram", "comp").agg(F.count(F.lit(1)).alias("c"), F.min(member).alias("other"))
+        groups = stored(spark, labelled.groupBy("gram", "comp").agg(F.count(F.lit(1)).alias("c"), F.min(member).alias("other"))
                           .groupBy("gram").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("comps"),
                                                F.max(F.struct("c", "comp", "other")).alias("top"))
-                          .where("comps > 1").checkpoint())
+                          .where("comps > 1"), "ngram-groups")
         work = groups.agg(F.sum((F.col("total") - F.col("top.c")) * F.col("total"))).first()[0]
         if not work:
             return comps
@@ -192,10 +188,10 @@ def _components(spark: SparkSession, postings: DataFrame, parities: DataFrame, p
         else:
             met = outside.withColumn("other", F.col("top.other"))
         pairs = _candidates(met, percent).join(checked, ["a", "b"], "left_anti")
-        new = _possible(pairs, parities, percent).checkpoint()
+        new = stored(spark, _possible(pairs, parities, percent), "ngram-pairs")
         checked, left = checked.unionByName(new), new.where("possible").select("a", "b")
         sets = sets_of(left.select(F.explode(F.array("a", "b")).alias("cls")))
-        links = links.unionByName(_linked(left, sets, percent)).checkpoint()
+        links = links.unionByName(stored(spark, _linked(left, sets, percent), "ngram-links"))
         comps = connected_components(spark, links) \
             .select(F.col("node").alias("cls"), F.col("component").alias("comp"))
         if last:
@@ -209,7 +205,6 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     Documents link when 100 * |A ∩ B| >= percent * |A ∪ B| for their sets of ``size``-word runs.
     component_id is the smallest doc_id that links reach, the row's own included.
     """
-    ensure_checkpoint_dir(spark)
     rows = stored(spark, _features(spark, documents, size, percent), "ngram-features")
     classes = stored(spark, rows.where("n > 0").groupBy("mark")
                      .agg(F.min(F.struct("key", "row")).alias("first"), F.min("doc_id").alias("doc_id"))

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import in_bitmap, key_bitmap, read_table, stored, text_hashes
+from syncscope.llm.shared import in_bitmap, key_bitmap, read_table, small_batches, stored, text_hashes
 
 LINE_WORDS = 8
 
@@ -96,7 +96,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
                           F.col("text").cast("binary").alias("text"))
 
     def mark(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, places, lines = [], [], []
             for i, (_, hashes) in enumerate(text_hashes(batch.column("text").to_pylist(), LINE_WORDS)):
                 found = fingerprints(hashes, window)
@@ -116,7 +116,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
     originals = stored(spark, originals, "passage-originals")
 
     def surround(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             lines, lefts, rights = [], [], []
             for (words, _), wanted in zip(text_hashes(batch.column("text").to_pylist()), batch.column("wanted")):
                 words = words.astype(np.uint32)
@@ -142,7 +142,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
 
     def compare(batches):
         """Stretches that the original holds (run is null), and the runs around fingerprints that it doesn't hold."""
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, starts, ends, runs = [], [], [], []
             for i, ((words, hashes), places) in enumerate(zip(text_hashes(batch.column("text").to_pylist(), min_words),
                                                               batch.column("places"))):

@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: table reading, stored steps, word hashes and key bitmaps."""
+"""Helpers shared by the corpus operators: table reading, short batches, word hashes and key bitmaps."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncscope.plans.storage import work_dir
+from syncscope.plans.storage import stored
+
+__all__ = ["bitmap_holds", "gram_hashes", "in_bitmap", "key_bitmap", "read_table", "small_batches", "stored", "text_hashes"]
 
 BITMAP_BITS = 1 << 25
 GROUP_BYTES = 200_000
@@ -24,15 +27,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to shared storage and read back, which cuts its lineage.
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", rows: int = 500,
+                  size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Batches cut into parts of at most ``rows`` rows and ``size`` bytes of ``column`` (or one longer text).
 
-    Later steps then survive lost executors without recomputing it, and ids that Spark
-    assigned while writing stay fixed.
+    What a step builds for one part is freed before the next, so long texts don't add up.
     """
-    path = work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends, start = np.cumsum(lengths, dtype=np.int64), 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            fitting = int(np.searchsorted(ends, before + size, "right")) - start
+            taken = min(max(fitting, 1), rows)
+            yield batch.slice(start, taken)
+            start += taken
 
 
 def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
