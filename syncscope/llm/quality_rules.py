@@ -1,16 +1,19 @@
 """Quality rules whose thresholds follow the data: one set per language and source.
 
 Every document gets a few counts (words, symbols, repeated lines and phrases). Their shares
-go into quantile sketches per language and source, which Spark merges across tasks. A
-document is dropped when a share lies far above most of its group: above the 90th
-percentile by more than SPREAD times the distance from there to the median. Most texts hold
-no symbols or repeats at all, so lower percentiles say nothing, and higher ones describe the
-junk itself. Where even the 90th percentile is zero, a small tolerance is the limit.
+go into quantile sketches per language and source, which Spark merges across tasks. What a
+group allows starts at its own median, so a source of code may hold many symbols. On top
+comes the largest of
 
-No group allows more than its language or all documents do, so a source full of junk can't
-raise its own limit. Groups and languages of fewer than ``min_rows`` documents have no
-limits of their own. Two fixed rules come first: at least 50 words, and at most half of the
-words in repeated phrases.
+* a small tolerance,
+* the median itself, as shares vary in proportion to their size,
+* a multiple of the group's spread, the distance from its median to its 90th percentile. More
+  than three quarters of all groups need isn't granted: a source in which every third document
+  is junk has a wide spread, but can't raise its limit by it.
+
+Groups of fewer than ``min_rows`` documents go by their language, and small languages by all
+documents. Two fixed rules come first: at least 50 words, and at most half of the words in
+repeated phrases.
 
 Only DataFrame functions are used. Odd input: null, empty and blank texts have zero counts
 and are dropped; null languages and sources are groups like others; repeated rows count as
@@ -28,7 +31,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 SPREAD = 6.0
 SKETCH_K = 400
-# Share of a document: counts to divide, and what is allowed in any group.
+# Share of a document: counts to divide, and what is allowed above any group's median.
 SHARES = {
     "symbol_share": ("n_symbols", "word_chars", 0.03),
     "repeat_share": ("n_repeat_words", "n_words", 0.03),
@@ -72,15 +75,40 @@ def text_counts(documents: DataFrame) -> DataFrame:
                           F.col("words.repeated").cast("long").alias("n_repeat_words"), F.col("lines.n").alias("n_lines"))
 
 
-def _limits(sketches: DataFrame, prefix: str, keys: list[str]) -> DataFrame:
-    """The largest share each group of sketches allows."""
-    def limit(name: str, tolerance: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.9))
-        return F.greatest(high + SPREAD * (high - low), F.lit(tolerance))
+def _levels(sketches: DataFrame, prefix: str, keys: list[str]) -> DataFrame:
+    """Median and spread of every share, per group of sketches."""
+    def level(name: str) -> Column:
+        middle, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.5, 0.9))
+        return F.struct(middle.alias("middle"), (high - middle).alias("spread"))
 
     return sketches.select(*[F.col(k).alias(f"{prefix}_{k}") for k in keys],
-                           F.struct(*[limit(name, tolerance).alias(name) for name, (_, _, tolerance) in SHARES.items()]).alias(prefix),
-                           F.col("n").alias(f"{prefix}_n"))
+                           F.struct(*[level(name).alias(name) for name in SHARES]).alias(prefix), F.col("n").alias(f"{prefix}_n"))
+
+
+def group_limits(groups: DataFrame, min_rows: int) -> DataFrame:
+    """The largest shares (``limit``) that each language and source (``own_lang``, ``own_source``) allows.
+
+    groups: lang, source, n and one quantile sketch per share.
+    """
+    merged = [F.kll_merge_agg_double(name).alias(name) for name in SHARES]
+    by_source = _levels(groups, "own", ["lang", "source"])
+    by_lang = _levels(groups.groupBy("lang").agg(*merged, F.sum("n").alias("n")), "wide", ["lang"])
+    overall = _levels(groups.groupBy(F.lit(1).alias("one")).agg(*merged, F.sum("n").alias("n")), "all", ["one"])
+    usual = by_source.where(F.col("own_n") >= min_rows).groupBy(F.lit(1).alias("usual_one")).agg(F.struct(*[
+        F.percentile_approx(f"own.{name}.spread", 0.75).alias(name) for name in SHARES]).alias("usual"))
+
+    def limit(name: str, tolerance: float) -> Column:
+        def value(part: str) -> Column:
+            return F.when(F.col("own_n") >= min_rows, F.col(f"own.{name}.{part}")) \
+                    .when(F.col("wide_n") >= min_rows, F.col(f"wide.{name}.{part}")).otherwise(F.col(f"all.{name}.{part}"))
+
+        spread = F.least(value("spread"), F.col(f"usual.{name}"))  # a null doesn't count
+        return value("middle") + F.greatest(F.lit(tolerance), value("middle"), (1 + SPREAD) * spread)
+
+    return (by_source.join(by_lang, F.col("own_lang").eqNullSafe(F.col("wide_lang")))
+                     .join(overall.join(usual, F.col("all_one") == F.col("usual_one"), "left"), F.lit(1) == F.col("all_one"))
+                     .select("own_lang", "own_source", F.struct(*[
+                         limit(name, tolerance).alias(name) for name, (_, _, tolerance) in SHARES.items()]).alias("limit")))
 
 
 def apply_quality_rules(spark: SparkSession, documents: DataFrame, min_rows: int = 200) -> DataFrame:
@@ -93,17 +121,7 @@ def apply_quality_rules(spark: SparkSession, documents: DataFrame, min_rows: int
     usable = rated.where(~F.col("base_failed"))
     groups = usable.groupBy("lang", "source").agg(
         *[F.kll_sketch_agg_double(name, SKETCH_K).alias(name) for name in SHARES], F.count(F.lit(1)).alias("n"))
-    groups = stored(spark, groups, "quality-sketches")
-    merged = [F.kll_merge_agg_double(name).alias(name) for name in SHARES]
-    by_source = _limits(groups, "own", ["lang", "source"])
-    by_lang = _limits(groups.groupBy("lang").agg(*merged, F.sum("n").alias("n")), "wide", ["lang"])
-    overall = _limits(groups.groupBy(F.lit(1).alias("one")).agg(*merged, F.sum("n").alias("n")), "all", ["one"])
-    limits = (by_source.join(by_lang, F.col("own_lang").eqNullSafe(F.col("wide_lang")))
-                       .join(overall, F.lit(1) == F.col("all_one"))
-                       .select("own_lang", "own_source", F.struct(*[
-                           F.least(F.when(F.col("own_n") >= min_rows, F.col(f"own.{name}")),  # nulls don't count
-                                   F.when(F.col("wide_n") >= min_rows, F.col(f"wide.{name}")), F.col(f"all.{name}")).alias(name)
-                           for name in SHARES]).alias("limit")))
+    limits = group_limits(stored(spark, groups, "quality-sketches"), min_rows)
     within = F.lit(True)
     for name in SHARES:
         within = within & (F.col(name) <= F.col(f"limit.{name}"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from syncscope.llm.chat_format import example_digests, read_turns, training_examples
 from syncscope.llm.legacy_archives import arc_records, converted, read_warc, with_referred_pages, write_warc, RECORD
-from syncscope.llm.quality_rules import apply_quality_rules
+from syncscope.llm.quality_rules import apply_quality_rules, text_counts
 from syncscope.llm.secret_scan import find_secrets, redact_secrets, trigram_query
 from syncscope.llm.toxicity import fit_severity, score_severity
 from syncscope.llm.vector_search import nearest
@@ -47,6 +47,35 @@ def test_quality_limits_follow_the_data_but_not_the_junk_of_a_source(spark):
     assert all(r.kept for r in apply_quality_rules(spark, spark.createDataFrame(usual, schema), min_rows=20).collect())
 
 
+def test_a_source_that_normally_holds_symbols_is_kept_while_such_junk_in_prose_goes(spark):
+    draw = random.Random(3)
+    prose = [" ".join(f"w{draw.randint(0, 99999)}" for _ in range(80)) for _ in range(640)]
+    code = [" ".join(f"v{draw.randint(0, 99999)}" + "&" * (draw.random() < 0.5) for _ in range(80)) for _ in range(60)]
+    rows = [(i, text, "en", "abcd"[i % 4]) for i, text in enumerate(prose)] + [(1000 + i, text, "en", "code") for i, text in enumerate(code)]
+    rows += [(2000 + i, text, "en", "a") for i, text in enumerate(code[:15])]  # the same texts are junk among prose
+    got = apply_quality_rules(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), min_rows=40)
+    assert {r.doc_id for r in got.where("not kept").collect()} == set(range(2000, 2015))
+
+
+def counted(text):
+    """The counts of a text, word by word."""
+    words = re.findall(r"[^\t-\r ]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\t-\r ]", line)]
+    runs = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+    repeated = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
+    return (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated))
+
+
+def test_quality_counts_match_brute_force(spark):
+    draw = random.Random(5)
+    texts = ["".join(draw.choice(["a", "b", "é", "# ", " ", "\n", "\t", "\u00a0", "|", "a b c\n"]) for _ in range(draw.randint(0, 90))) for _ in range(150)]
+    rows = list(enumerate([*texts, None, "", " \n ", "one", "x x x x x"]))
+    got = text_counts(spark.createDataFrame([(i, t, None, None) for i, t in rows], "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in got.collect()} \
+        == {i: counted(t) for i, t in rows}
+    assert apply_quality_rules(spark, spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
 def test_chat_examples_learn_every_reply_once_and_read_back(spark):
     # Made up: texts that imitate the markers and the escapes.
     turns = [("system", "be <kind>"), ("user", "hi </turn>\\s"), ("assistant", "\\l<says>yes"), ("user", None), ("assistant", "ok"), ("user", "bye")]
