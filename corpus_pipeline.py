@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncscope.llm.byte_bpe import RANK_FILE
-from syncscope.llm.ngram_join import near_duplicates
+from syncscope.llm.ngram_join import one_of_each_group
 from syncscope.llm.packing import pack_documents
 from syncscope.llm.passage_dedup import remove_repeated_passages
 from syncscope.llm.secret_scan import redact_secrets
@@ -42,9 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of every group of near duplicates; rows without an id stay."""
-    groups = near_duplicates(spark, docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near duplicates, that with the smallest doc_id."""
+    return one_of_each_group(spark, docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def _features(spark: SparkSession, documents: DataFrame, size: int, percent: int
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"),
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("key"),
                             F.col("text").cast("binary").alias("text"))
 
 
@@ -203,7 +203,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     """Per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
     Documents link when 100 * |A ∩ B| >= percent * |A ∪ B| for their sets of ``size``-word runs.
-    component_id is the smallest doc_id that links reach, the row's own included.
+    component_id is the smallest doc_id that links reach, the row's own included. row_key is the hash
+    of a row's id and text, and group_key tells groups apart even where ids repeat; it is null for an empty set.
     """
     rows = stored(spark, _features(spark, documents, size, percent), "ngram-features")
     classes = stored(spark, rows.where("n > 0").groupBy("mark")
@@ -230,11 +231,35 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
 
     named = classes.join(comps, "cls", "left").withColumn("comp", F.coalesce("comp", "cls"))
     smallest = named.groupBy("comp").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "comp").select("mark", "component_id")
+    named = named.join(smallest, "comp").select("mark", "component_id", F.col("comp").alias("group_key"))
     return (rows.join(named, "mark", "left")
-                .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+                .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+                        F.col("key").alias("row_key"), "group_key"))
+
+
+def one_of_each_group(spark: SparkSession, documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of every group of near duplicates: the one with the smallest doc_id, null last.
+
+    Rows are told apart by id and text, so a row doesn't go because of another with the same id. Of rows that
+    repeat both, one stays. Rows without words are in no group and all stay. Columns are unchanged.
+    """
+    groups = stored(spark, near_duplicates(spark, documents, size, percent).where("group_key is not null")
+                    .groupBy("row_key", "group_key").agg(F.first("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n")), "ngram-rows")
+    first = groups.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    first = first.select(F.col("first.row_key").alias("row_key"), F.lit(True).alias("stays"))
+    marks = groups.join(first, "row_key", "left").where("stays is null or n > 1") \
+                  .select(F.col("row_key").alias("__key"), F.coalesce("stays", F.lit(False)).alias("__stays"))
+    marks = stored(spark, marks, "ngram-marks")
+    keyed = documents.withColumn("__key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+    keyed = keyed.withColumn("__maybe", in_bitmap(spark, key_bitmap(marks, "__key"), F.col("__key")))
+    # Only rows that may be marked are shuffled.
+    marked = keyed.where("__maybe").join(marks, "__key", "left")
+    repeated = marked.where("__stays").dropDuplicates(["__key"])
+    return keyed.where("not __maybe").select(*documents.columns) \
+                .unionByName(marked.where("__stays is null").select(*documents.columns)).unionByName(repeated.select(*documents.columns))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents that share at least 85 % of their 4-word runs."""
-    return near_duplicates(spark, read_table(spark, tables_dir, "documents"), size=4, percent=85)
+    return near_duplicates(spark, read_table(spark, tables_dir, "documents"), size=4, percent=85) \
+        .select("doc_id", "n_shingles", "component_id")

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from syncscope.llm.ngram_join import near_duplicates
+from syncscope.llm.ngram_join import near_duplicates, one_of_each_group
 from syncscope.llm.passage_dedup import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, key string"
@@ -50,13 +50,23 @@ def test_near_duplicates_match_brute_force(spark, percent):
     rows += [(300, None, None), (301, "", "k"), (302, " \n\t", "k"), (303, "two words", "k"), (304, "Two  words", "k"),
              (None, "two words", "k"), (None, "alone here", "k")]
     got = near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), percent=percent)
-    assert sorted((tuple(r) for r in got.collect()), key=str) == brute_force(rows, 5, percent)
+    assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == brute_force(rows, 5, percent)
 
 
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_every_group_stays_even_where_ids_repeat(spark):
+    base, other = words(1, 150), " ".join(words(2, 60))
+    rows = [(5, edited(base, 1, 2), "near"), (3, " ".join(base), "first"), (3, " ".join(base), "first"), (3, other, "namesake"),
+            (9, " ".join(base), "copy"), (None, " ".join(base), "unnamed"), (None, "alone here", "alone"), (4, None, "empty"), (4, None, "empty")]
+    got = one_of_each_group(spark, spark.createDataFrame(rows, "doc_id int, text string, group_key string"))
+    assert got.columns == ["doc_id", "text", "group_key"]
+    assert sorted(r.group_key for r in got.collect()) == ["alone", "empty", "empty", "first", "namesake"]
+    assert one_of_each_group(spark, got.where("doc_id < 0")).count() == 0
+
+
 def test_repeated_passages_are_cut_to_their_ends_and_the_first_stays(spark):
     passage, short = " ".join(words(7, 70)), " ".join(words(8, 40))
     own = [" ".join(words(20 + i, 60)) for i in range(6)]
