@@ -18,7 +18,8 @@ the counters only keep frequent n-grams out of the prefixes.
 The result is the connected components of the links, which needs no pair within a
 component. Large groups of near copies therefore cost little: members are first compared
 with one member of the group's largest component, and every pair that is still in
-different components is compared at the end. No link between components is lost.
+different components is compared at the end, in blocks where many share an n-gram. No link
+between components is lost.
 
 Odd input: a null, empty or blank text has an empty set and links with nothing. Equal sets
 count as one class, so exact copies are never paired. Rows may repeat ids; a null id is
@@ -41,6 +42,8 @@ from syncscope.operators.graph import connected_components
 COUNTERS = 1 << 20
 RANGES = 2048
 PAIRS_PER_POSTING = 4
+SMALL_GROUP = 32  # classes with one n-gram that are joined row by row
+BLOCK_CLASSES = 1000
 
 
 def shingle_sets(texts: Iterable[bytes | None], size: int) -> Iterator[np.ndarray]:
@@ -151,6 +154,40 @@ def _possible(pairs: DataFrame, parities: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", possible.alias("possible"))
 
 
+def _possible_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that share an n-gram, lie in different components and pass the filters.
+
+    members: (gram, total, cls, comp, n, pos, parities). An n-gram of many classes would make a row for every two
+    of them. Its classes are dealt to blocks instead, every two blocks meet as one row, and only pairs that pass leave it.
+    """
+    blocks = F.ceil(F.col("total") / F.lit(BLOCK_CLASSES))
+    mine, other = F.pmod(F.xxhash64("cls"), F.col("blocks")), F.col("other")
+    dealt = (members.withColumn("blocks", blocks).withColumn("mine", mine)
+                    .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                    .groupBy("gram", F.least("mine", other).alias("low"), F.greatest("mine", other).alias("high"))
+                    .agg(F.collect_list(F.struct("mine", "cls", "comp", "n", "pos", "parities")).alias("m")))
+
+    def compare(batches):
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            held = row.column("m").flatten()
+            block, cls, comp, n, pos = (held.field(i).to_numpy() for i in range(5))
+            parities = held.field(5).flatten().to_numpy().view(np.uint64).reshape(len(cls), -1)  # signed ones would count bits of absolute values
+            within, found = row.column("low")[0] == row.column("high")[0], []
+            for i in range(len(cls) - 1):
+                size = n[i] + n[i + 1:]
+                needed = -(-size * percent // (100 + percent))
+                most = np.minimum(pos[i], pos[i + 1:]) + 1 + np.minimum(n[i] - pos[i], n[i + 1:] - pos[i + 1:]) - 1
+                fits = np.flatnonzero((comp[i + 1:] != comp[i]) & (most >= needed) & (within | (block[i + 1:] != block[i])))
+                differ = np.bitwise_count(parities[i] ^ parities[i + 1 + fits]).sum(axis=1)
+                fits = fits[size[fits] - differ >= 2 * needed[fits]] + i + 1
+                found.append(np.stack([np.minimum(cls[i], cls[fits]), np.maximum(cls[i], cls[fits])]))
+            if found:
+                a, b = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     left = sets.select(F.col("cls").alias("a"), F.col("items").alias("x"))
@@ -183,12 +220,18 @@ def _components(spark: SparkSession, postings: DataFrame, parities: DataFrame, p
         last = work <= PAIRS_PER_POSTING * rows or (before is not None and work > 0.75 * before)
         outside = (labelled.join(groups.select("gram", "top"), "gram").where(F.col("comp") != F.col("top.comp")))
         if last:
-            others = labelled.select("gram", F.col("comp").alias("other_comp"), F.struct("cls", "n", "pos").alias("other"))
+            few = groups.where(F.col("total") <= SMALL_GROUP).select("gram")
+            others = labelled.join(few, "gram").select("gram", F.col("comp").alias("other_comp"), F.struct("cls", "n", "pos").alias("other"))
             met = outside.join(others, "gram").where(F.col("comp") != F.col("other_comp"))
         else:
             met = outside.withColumn("other", F.col("top.other"))
         pairs = _candidates(met, percent).join(checked, ["a", "b"], "left_anti")
-        new = stored(spark, _possible(pairs, parities, percent), "ngram-pairs")
+        new = _possible(pairs, parities, percent)
+        if last:
+            many = labelled.join(groups.where(F.col("total") > SMALL_GROUP).select("gram", "total"), "gram")
+            crowded = _possible_in_blocks(many.join(parities.select("cls", "parities"), "cls"), percent)
+            new = new.where("possible").unionByName(crowded.select("a", "b", F.lit(True).alias("possible"))).distinct()
+        new = stored(spark, new, "ngram-pairs")
         checked, left = checked.unionByName(new), new.where("possible").select("a", "b")
         sets = sets_of(left.select(F.explode(F.array("a", "b")).alias("cls")))
         links = links.unionByName(stored(spark, _linked(left, sets, percent), "ngram-links"))

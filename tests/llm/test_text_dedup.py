@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from syncscope.llm import ngram_join
 from syncscope.llm.ngram_join import near_duplicates, one_of_each_group
 from syncscope.llm.passage_dedup import remove_repeated_passages
 
@@ -53,6 +54,17 @@ def test_near_duplicates_match_brute_force(spark, percent):
     assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == brute_force(rows, 5, percent)
 
 
+def test_crowded_ngrams_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SMALL_GROUP", 3)
+    monkeypatch.setattr(ngram_join, "BLOCK_CLASSES", 7)
+    monkeypatch.setattr(ngram_join, "PAIRS_PER_POSTING", 10 ** 6)  # compares all pairs at once
+    base = words(3, 120)
+    rows = [(i, edited(base, i % 40, 1 + i % 5), "k") for i in range(70)] + [(200 + i, edited(words(i, 30), i, 1), "k") for i in range(9)]
+    got = near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), size=4, percent=85)
+    expected = brute_force(rows, 4, 85)
+    assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == expected and 15 < len({r[2] for r in expected}) < 60
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
