@@ -19,10 +19,10 @@ JOB_COLUMNS = ("id", "config_id", "scope", "config_type", "status", "created_at"
 ATTEMPT_COLUMNS = ("id", "job_id", "created_at", "updated_at", "output")
 
 
-def _attempt_side(attempts: DataFrame) -> DataFrame:
+def _attempt_side(attempts: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     return attempts.select(
         F.col("id").alias("attempt_id"), F.col("job_id").alias("__a_job_id"),
-        F.col("created_at").alias("__a_created"), F.col("updated_at").alias("__a_updated"), "output",
+        F.col("created_at").alias("__a_created"), F.col("updated_at").alias("__a_updated"), *carried,
     )
 
 
@@ -33,15 +33,18 @@ def _job_side(jobs: DataFrame) -> DataFrame:
     )
 
 
-def run_candidates(jobs: DataFrame, attempts: DataFrame, distinct: bool = True) -> DataFrame:
+def run_candidates(jobs: DataFrame, attempts: DataFrame, distinct: bool = True,
+                   carried: tuple[str, ...] = ("output",), job_times: bool = False) -> DataFrame:
     """One row per job and attempt, or the job alone when it has none.
 
     ``started_at`` is the attempt's creation, else the job's; ``finished_at`` the attempt's
     last update, else the job's; each falls back on its own. Exact repeat attempts count
     once when ``distinct``; callers that only rank candidates may skip it, since a copy
-    never changes a maximum.
+    never changes a maximum. ``carried`` names the attempt columns to keep. The join shuffles
+    them, so leave out ``output`` or parse it before. With ``job_times`` the job's own times
+    are added as job_created_at and job_updated_at.
     """
-    j, a = _job_side(jobs), _attempt_side(attempts)
+    j, a = _job_side(jobs), _attempt_side(attempts, carried)
     joined = j.join(a, F.col("job_id") == F.col("__a_job_id"), "left")
     if distinct:
         joined = joined.dropDuplicates(["job_id", "attempt_id"])
@@ -49,7 +52,8 @@ def run_candidates(jobs: DataFrame, attempts: DataFrame, distinct: bool = True)
         "job_id", "attempt_id", "config_id", "job_status",
         F.coalesce("__a_created", "__j_created").alias("started_at"),
         F.coalesce("__a_updated", "__j_updated").alias("finished_at"),
-        "output",
+        *carried,
+        *([F.col("__j_created").alias("job_created_at"), F.col("__j_updated").alias("job_updated_at")] if job_times else []),
     )
 
 
@@ -63,7 +67,7 @@ def attempt_durations(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
 
     Missing times fall back to the job's; an attempt of no existing job has no fallback.
     """
-    a = _attempt_side(attempts).drop("output")
+    a = _attempt_side(attempts)
     j = jobs.select(F.col("id").alias("__j_id"), F.col("created_at").alias("__j_created"),
                     F.col("updated_at").alias("__j_updated"))
     joined = a.join(j, F.col("__a_job_id") == F.col("__j_id"), "left").dropDuplicates(["__a_job_id", "attempt_id"])
@@ -75,18 +79,14 @@ def attempt_durations(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    """Attempts with exact repeats removed (rows equal in id are copies)."""
-    return attempts.dropDuplicates(["id"])
-
-
 def attempt_stats(attempts: DataFrame) -> DataFrame:
     """The four totals of every distinct attempt, read leniently from its output.
 
-    Invalid JSON gives NULL for all four; a non-numeric value gives NULL for that total.
+    Invalid JSON gives NULL for all four; a non-numeric value gives NULL for that total. Outputs are parsed
+    where they are read, so that only numbers are shuffled to drop exact repeats (rows equal in id).
     """
-    parsed = with_stats(distinct_attempts(attempts.select("id", "output")))
-    return parsed.select(F.col("id").alias("attempt_id"), *STAT_COLUMNS)
+    parsed = with_stats(attempts.select("id", "output"))
+    return parsed.select(F.col("id").alias("attempt_id"), *STAT_COLUMNS).dropDuplicates(["attempt_id"])
 
 
 def invalid_attempt_outputs(attempts: DataFrame) -> DataFrame:
@@ -104,16 +104,21 @@ def conform_attempts(attempts: DataFrame) -> DataFrame:
     """Distinct attempts with their four totals parsed and a ``valid`` flag.
 
     ``valid`` is false when the output is not JSON or holds a non-numeric total; then
-    all four totals are NULL. The raw output is kept for the quarantine table.
+    all four totals are NULL.
     """
-    parsed = with_stats(distinct_attempts(attempts.select("id", "job_id", "attempt_number", "created_at",
-                                                          "updated_at", "output")))
+    parsed = with_stats(attempts.select("id", "job_id", "attempt_number", "created_at", "updated_at", "output"))
     valid = output_is_valid()
     stats = [F.when(valid, F.col(c)).alias(c) for c in STAT_COLUMNS]
     return parsed.select(
         "id", "job_id", "attempt_number", F.col("created_at").alias("started_at"),
-        F.col("updated_at").alias("finished_at"), *stats, valid.alias("valid"), "output",
-    )
+        F.col("updated_at").alias("finished_at"), *stats, valid.alias("valid"),
+    ).dropDuplicates(["id"])
+
+
+def rejected_attempts(attempts: DataFrame) -> DataFrame:
+    """The distinct attempts that :func:`conform_attempts` marks invalid, with their raw output."""
+    checked = with_stats(attempts.select("id", "job_id", "attempt_number", "output")).where(~output_is_valid())
+    return checked.select("id", "job_id", "attempt_number", "output").dropDuplicates(["id"])
 
 
 def job_attempts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from syncscope.functions.columns import is_sync_job
 from syncscope.operators.last_sync import last_sync_from_winners, latest_runs
-from syncscope.operators.attempts import run_candidates
 from syncscope.plans.storage import CommittedTable, work_dir
 from syncscope.sources.tables import read_table
 
@@ -55,7 +54,7 @@ class LastSyncState:
         scoped_jobs = all_jobs.join(touched, "config_id", "left_semi")
         if touched_null:
             scoped_jobs = scoped_jobs.unionByName(all_jobs.where(F.col("config_id").isNull()))
-        fresh = latest_runs(run_candidates(scoped_jobs, all_attempts, distinct=False))
+        fresh = latest_runs(scoped_jobs, all_attempts)
         old = self.winners.read(spark)
         if old is not None:
             kept = old.join(touched, "config_id", "left_anti")
@@ -70,7 +69,7 @@ class LastSyncState:
         return None if winners is None else last_sync_from_winners(winners, connections, actors)
 
 
-def _cuts(df: DataFrame, batches: int) -> list[float]:
+def id_cuts(df: DataFrame, batches: int) -> list[float]:
     """Id boundaries that cut a table into ``batches`` contiguous id ranges of similar size."""
     if batches <= 1:
         return []
@@ -78,7 +77,7 @@ def _cuts(df: DataFrame, batches: int) -> list[float]:
     return df.approxQuantile("id", probs, 0.001)
 
 
-def _slice(df: DataFrame, cuts: list[float], b: int) -> DataFrame:
+def id_slice(df: DataFrame, cuts: list[float], b: int) -> DataFrame:
     cond = F.lit(True)
     if b > 0:
         cond = cond & (F.col("id") > F.lit(cuts[b - 1]))
@@ -95,8 +94,8 @@ def last_sync_upsert_job(spark: SparkSession, source_dir: str, batches: int = 4,
     state = LastSyncState(state_dir or work_dir(spark, "last-sync"))
     jobs = read_table(spark, source_dir, "jobs", JOB_FIELDS)
     attempts = read_table(spark, source_dir, "attempts", ATTEMPT_FIELDS)
-    job_cuts, attempt_cuts = _cuts(jobs, batches), _cuts(attempts, batches)
+    job_cuts, attempt_cuts = id_cuts(jobs, batches), id_cuts(attempts, batches)
     for b in range(batches):
-        state.merge(spark, b, _slice(jobs, job_cuts, b), _slice(attempts, attempt_cuts, b))
+        state.merge(spark, b, id_slice(jobs, job_cuts, b), id_slice(attempts, attempt_cuts, b))
     return state.report(spark, read_table(spark, source_dir, "connections"),
                         read_table(spark, source_dir, "actors", ("id", "name")))

@@ -39,6 +39,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "alert_rules": _schema(("rule_id", L), ("rule_name", S), ("metric", S), ("comparison", S),
                            ("threshold", D), ("severity", S)),
     "watchlist": _schema(("connection_id", S), ("team", S), ("added_at", TS)),
+    "metadata_changes": _schema(("change_id", L), ("entity", S), ("entity_id", S), ("name", S), ("status", S),
+                                ("tombstone", B), ("changed_at", TS)),
 }
 
 # The columns the four exporter queries rely on: the metadata contract.
