@@ -46,26 +46,29 @@ def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
 
 # ----------------------------------------------------------------- sample history ingest
 
+def _store_samples(spark: SparkSession, table: CommittedTable, batch: DataFrame, batch_id: int) -> list:
+    """Append the samples of a batch that aren't stored yet; returns the UTC dates that the batch touches."""
+    rows = keyed_samples(batch, keep_map=True).select(
+        "instance", "cycle_id", "series", "metric", sorted_pairs("label_map").alias("labels"), "value", "ts",
+        utc_date("ts").alias("date"))
+    rows = rows.dropDuplicates(["instance", "cycle_id", "series"])
+    dates = [r[0] for r in rows.select("date").distinct().collect()]
+    stored = table.read(spark)
+    if stored is not None:
+        existing = stored.where(F.col("date").isin(dates)).select("instance", "cycle_id", "series")
+        rows = rows.join(existing, ["instance", "cycle_id", "series"], "left_anti")
+    table.write(spark, rows, batch_id, partition_by=["date"])
+    return dates
+
+
 def ingest_sample_history(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint: str,
                           available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Append distinct (instance, cycle_id, series) samples to a history table partitioned
     by the UTC date of ts. Repeats within a batch and rows already stored are dropped; late
     rows are kept however late they are."""
     table = CommittedTable(table_dir, mode="append")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = keyed_samples(batch, keep_map=True).select(
-            "instance", "cycle_id", "series", "metric", sorted_pairs("label_map").alias("labels"), "value", "ts",
-            utc_date("ts").alias("date"))
-        rows = rows.dropDuplicates(["instance", "cycle_id", "series"])
-        stored = table.read(spark)
-        if stored is not None:
-            dates = [r[0] for r in rows.select("date").distinct().collect()]
-            existing = stored.where(F.col("date").isin(dates)).select("instance", "cycle_id", "series")
-            rows = rows.join(existing, ["instance", "cycle_id", "series"], "left_anti")
-        table.write(spark, rows, batch_id, partition_by=["date"])
-
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: _store_samples(spark, table, batch, batch_id) and None) \
+                   .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return _run(writer.start(), wait)
 
@@ -78,6 +81,53 @@ def sample_history_ingest_job(spark: SparkSession, source_dir: str, work: str |
         "instance", "cycle_id", "series", "metric", "labels", "value", "ts")
 
 
+# ----------------------------------------------------------------- daily rollup
+
+def daily_rollup(history: DataFrame) -> DataFrame:
+    """Distinct stored samples as one row per instance, series and UTC date."""
+    number = F.when(~F.isnan("value"), F.col("value"))
+    return history.groupBy("instance", "series", F.col("date").alias("day")).agg(
+        F.first("metric").alias("metric"), F.count(F.lit(1)).alias("samples"), F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"), F.avg(number).alias("mean_value"),
+        F.max(F.struct("ts", "cycle_id", "value")).getField("value").alias("last_value"))
+
+
+class SampleRollup:
+    """One row per series and day, kept up as samples arrive and written anew only for days that a batch touches.
+
+    The distinct samples are stored first. Then the batch's days are condensed from all their stored samples, so
+    late samples correct their day and repeats change nothing. A day's rows are those of its last batch, in a folder of
+    its own, so raw samples of old days can be removed once no more are expected.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+        self.samples, self.days = CommittedTable(f"{self.path}/samples"), CommittedTable(f"{self.path}/days")
+
+    def merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        dates = _store_samples(spark, self.samples, batch, batch_id)
+        touched = self.samples.read(spark).where(F.col("date").isin(dates))
+        self.days.write(spark, daily_rollup(touched).withColumn("batch", F.lit(batch_id).cast("long")), batch_id, partition_by=["day", "batch"])
+
+    def start(self, spark: SparkSession, stream: DataFrame, available_now: bool = True, wait: bool = True) -> StreamingQuery:
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: self.merge(spark, batch, batch_id)) \
+                       .option("checkpointLocation", f"{self.path}/checkpoint")
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+        return _run(writer.start(), wait)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        rows = self.days.read(spark)
+        last = rows.groupBy("day").agg(F.max("batch").alias("batch"))
+        return rows.join(last, ["day", "batch"], "left_semi").select(
+            "instance", "series", "day", "metric", "samples", "min_value", "max_value", "mean_value", "last_value")
+
+
+def history_rollup_job(spark: SparkSession, source_dir: str, work: str | None = None) -> DataFrame:
+    rollup = SampleRollup(work or work_dir(spark, "rollup"))
+    rollup.start(spark, read_stream(spark, source_dir, "metric_samples"))
+    return rollup.read(spark)
+
+
 # ----------------------------------------------------------------- latest value per series
 
 def maintain_latest_samples(spark: SparkSession, stream: DataFrame, table_dir: str, checkpoint: str,
@@ -158,28 +208,40 @@ def _as_events(cycles: DataFrame, samples: DataFrame) -> DataFrame:
     return c.unionByName(s)
 
 
+FIRING = ("instance", "cycle_id", "ts", "rule_id", "series", "value")
+
+
+def current_firings(changes: DataFrame) -> DataFrame:
+    """The firings that hold after all changes (change: 1 for a firing, -1 for its withdrawal)."""
+    return changes.groupBy(*FIRING).agg(F.sum("change").alias("n")).where("n > 0").drop("n")
+
+
 def stream_alerts(spark: SparkSession, rules: DataFrame, cycles: DataFrame, samples: DataFrame, work: str,
                   available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Evaluate the rules as cycles and samples arrive; each firing is emitted once.
+    """Evaluate the rules as cycles and samples arrive, into a log of changes under ``work``/firings.
 
-    Both streams are stored as they arrive. A batch re-evaluates the instances it touched
-    over their stored cycles and samples and appends only firings not emitted before.
+    Each firing is emitted once, with change 1. A late cycle or sample can alter what readers saw at
+    later cycles; firings that no longer hold are then withdrawn by a row with change -1. A batch evaluates an
+    instance only from its earliest new row on, with the cycle that was visible then.
     """
     log = CommittedTable(f"{work}/events", mode="append")
     emitted = CommittedTable(f"{work}/firings", mode="append")
-    key = ["cycle_id", "rule_id", "series"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         log.write(spark, batch, batch_id)
-        touched = batch.select("instance").distinct()
-        events = log.read(spark).join(touched, "instance", "left_semi")
-        c = events.where(F.col("kind") == "cycle").dropDuplicates(["cycle_id"])
-        s = events.where(F.col("kind") == "sample")
-        firing = alert_history(rules, c, s).select("instance", "cycle_id", "ts", "rule_id", "series", "value")
+        since = batch.groupBy("instance").agg(F.min("ts").alias("since"))
+        events = log.read(spark).join(since, "instance")
+        visible = events.where(F.col("ok") & (F.col("ts") < F.col("since"))).groupBy("instance").agg(F.max("ts").alias("visible"))
+        needed = events.join(visible, "instance", "left").where(F.col("ts") >= F.coalesce("visible", "since"))
+        c = needed.where(F.col("kind") == "cycle").dropDuplicates(["cycle_id"])
+        firing = alert_history(rules, c, needed.where(F.col("kind") == "sample")).join(since, "instance") \
+            .where(F.col("ts") >= F.col("since")).select(*FIRING).distinct().withColumn("change", F.lit(1))
         done = emitted.read(spark)
         if done is not None:
-            firing = firing.join(done.select(*key), key, "left_anti")
-        emitted.write(spark, firing.dropDuplicates(key), batch_id)
+            before = current_firings(done.join(since, "instance").where(F.col("ts") >= F.col("since")))
+            both = firing.unionByName(before.withColumn("change", F.lit(-1)))
+            firing = both.groupBy(*FIRING).agg(F.sum("change").cast("int").alias("change")).where("change != 0")
+        emitted.write(spark, firing, batch_id)
 
     writer = _as_events(cycles, samples).writeStream.foreachBatch(merge) \
         .option("checkpointLocation", f"{work}/checkpoint")
@@ -191,7 +253,7 @@ def alert_stream_job(spark: SparkSession, source_dir: str, work: str | None = No
     work = work or work_dir(spark, "alerts")
     stream_alerts(spark, read_table(spark, source_dir, "alert_rules"), read_stream(spark, source_dir, "cycles"),
                   read_stream(spark, source_dir, "metric_samples"), work)
-    return CommittedTable(f"{work}/firings").read(spark)
+    return current_firings(CommittedTable(f"{work}/firings").read(spark))
 
 
 # ----------------------------------------------------------------- per-tick job counts
