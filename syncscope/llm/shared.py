@@ -42,6 +42,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text", rows:
             taken = min(max(fitting, 1), rows)
             yield batch.slice(start, taken)
             start += taken
+        pa.default_memory_pool().release_unused()  # workers live on for later stages
 
 
 def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
