@@ -40,6 +40,7 @@ from syncscope.llm.shared import bitmap_holds, gram_hashes, in_bitmap, key_bitma
 from syncscope.operators.graph import connected_components
 
 COUNTERS = 1 << 20
+COUNTS_TOGETHER = 8
 RANGES = 2048
 PAIRS_PER_POSTING = 4
 SMALL_GROUP = 32  # classes with one n-gram that are joined row by row
@@ -75,9 +76,20 @@ def _frequencies(spark: SparkSession, documents: DataFrame, size: int) -> np.nda
             total += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=COUNTERS)
         yield pa.RecordBatch.from_pydict({"counts": [total.astype(np.uint32).tobytes()]})
 
-    parts = documents.select(F.col("text").cast("binary").alias("text")).mapInArrow(count, "counts binary")
-    return np.frombuffer(parts.rdd.map(lambda r: bytes(r[0])).treeReduce(
-        lambda a, b: (np.frombuffer(a, np.uint32) + np.frombuffer(b, np.uint32)).tobytes(), depth=3), np.uint32)
+    def add(batches):
+        total = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for counts in batch.column("counts"):
+                total = total + np.frombuffer(counts.as_buffer(), np.uint32)
+        yield pa.RecordBatch.from_pydict({"counts": [total.tobytes()]})
+
+    texts = documents.select(F.col("text").cast("binary").alias("text"))
+    parts, tasks = texts.mapInArrow(count, "counts binary"), texts.rdd.getNumPartitions()
+    while tasks > 1:  # added up in steps, so that no task and not the driver holds the counts of all
+        tasks = -(-tasks // COUNTS_TOGETHER)
+        parts = parts.repartition(tasks).mapInArrow(add, "counts binary")
+    found = parts.first()
+    return np.frombuffer(found.counts, np.uint32) if found else np.zeros(COUNTERS, np.uint32)
 
 
 def _features(spark: SparkSession, documents: DataFrame, size: int, percent: int) -> DataFrame:
