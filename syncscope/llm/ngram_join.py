@@ -263,11 +263,17 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     """
     rows = stored(spark, _features(spark, documents, size, percent), "ngram-features")
     classes = stored(spark, rows.where("n > 0").groupBy("mark")
-                     .agg(F.min(F.struct("key", "row")).alias("first"), F.min("doc_id").alias("doc_id"))
-                     .select("mark", F.col("first.key").alias("cls"), F.col("first.row").alias("row"), "doc_id"), "ngram-classes")
+                     .agg(F.min(F.struct("key", "row")).alias("first"), F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+                     .select("mark", F.col("first.key").alias("cls"), F.col("first.row").alias("row"), "doc_id", "copies"), "ngram-classes")
 
-    postings = (rows.join(classes.select("row"), "row", "left_semi")
-                    .select(F.col("key").alias("cls"), "n", F.posexplode("prefix").alias("pos", "gram")))
+    copied = key_bitmap(classes.where("copies > 1").select(F.xxhash64("mark").alias("mark")), "mark")
+
+    def one_of_each_class(rows: DataFrame) -> DataFrame:
+        """``rows`` without exact copies. Only rows that may have copies are shuffled."""
+        marked = rows.where("n > 0").withColumn("copied", in_bitmap(spark, copied, F.xxhash64("mark")))
+        return marked.where("not copied").unionByName(marked.where("copied").join(classes.select("row"), "row", "left_semi"))
+
+    postings = one_of_each_class(rows).select(F.col("key").alias("cls"), "n", F.posexplode("prefix").alias("pos", "gram"))
     met = stored(spark, postings.groupBy("gram").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("gram"), "ngram-met")
     by_size = Window.partitionBy("gram").orderBy("n", "cls")
     similar = ((100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
@@ -280,8 +286,8 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
         sets = stored(spark, _sets(spark, documents, wanted, size), "ngram-sets")
         return sets.dropDuplicates(["cls"]) if repeated else sets  # some rows repeat both id and text
 
-    parities = (rows.join(classes.select("row"), "row", "left_semi").select(F.col("key").alias("cls"), "n", "parities")
-                    .join(postings.select("cls").distinct(), "cls", "left_semi"))
+    parities = (one_of_each_class(rows.where(in_bitmap(spark, key_bitmap(postings, "cls"), F.col("key"))))
+                .select(F.col("key").alias("cls"), "n", "parities").join(postings.select("cls").distinct(), "cls", "left_semi"))
     comps = _components(spark, postings, stored(spark, parities, "ngram-parities"), percent, sets_of)
 
     named = classes.join(comps, "cls", "left").withColumn("comp", F.coalesce("comp", "cls"))
