@@ -40,7 +40,6 @@ OUTPUT_SCHEMA = T.StructType([
     ])),
 ])
 _ANY_SCHEMA = T.StructType([T.StructField("d", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
-_WRAPPED_SCHEMA = T.StructType([T.StructField("d", OUTPUT_SCHEMA), T.StructField(_CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false",
                   "allowNonNumericNumbers": "false"}
 
@@ -48,9 +47,15 @@ _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+def parse_document(document: str | Column, schema: T.StructType) -> Column:
+    """Parse a JSON document into ``schema``, found in the result's field ``d``."""
+    wrapped = T.StructType([T.StructField("d", schema), T.StructField(_CORRUPT, T.StringType())])
+    return F.from_json(_wrapped(document), wrapped, _PARSE_OPTIONS)
+
+
 def parse_output(output: str | Column = "output") -> Column:
     """Parse the output document once; the result feeds ``with_stats``."""
-    return F.from_json(_wrapped(output), _WRAPPED_SCHEMA, _PARSE_OPTIONS)
+    return parse_document(output, OUTPUT_SCHEMA)
 
 
 def _wrapped(output: str | Column) -> Column:
