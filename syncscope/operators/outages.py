@@ -30,15 +30,19 @@ def endpoint_runs(jobs: DataFrame, connections: DataFrame, actors: DataFrame) ->
 
 
 def _with_nearest_successes(runs: DataFrame) -> DataFrame:
-    """Failed runs with their endpoint's last success before them and first success after them."""
-    success: Column = F.when(~F.col("failed"), F.col("run"))
-    by_hour = Window.partitionBy("actor_id").orderBy("hour")
-    before, after = by_hour.rowsBetween(Window.unboundedPreceding, -1), by_hour.rowsBetween(1, Window.unboundedFollowing)
+    """Failed runs with their endpoint's last success before them and first success after them.
+
+    What comes after is found in falling order, because a frame up to the end would be read anew for every row.
+    """
+    def earlier_rows(order: Column, *keys: str):
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    success = F.when(~F.col("failed"), F.col("run"))
     hours = runs.groupBy("actor_id", "hour").agg(F.min(success).alias("first"), F.max(success).alias("last"))
-    around = hours.select("actor_id", "hour", F.max("last").over(before).alias("earlier"), F.min("first").over(after).alias("later"))
-    within = Window.partitionBy("actor_id", "hour").orderBy("run")
-    near = runs.withColumn("before", F.max(success).over(within.rowsBetween(Window.unboundedPreceding, -1))) \
-               .withColumn("after", F.min(success).over(within.rowsBetween(1, Window.unboundedFollowing))).where("failed")
+    around = hours.select("actor_id", "hour", F.max("last").over(earlier_rows(F.asc("hour"), "actor_id")).alias("earlier"),
+                          F.min("first").over(earlier_rows(F.desc("hour"), "actor_id")).alias("later"))
+    near = runs.withColumn("before", F.max(success).over(earlier_rows(F.asc("run"), "actor_id", "hour"))) \
+               .withColumn("after", F.min(success).over(earlier_rows(F.desc("run"), "actor_id", "hour"))).where("failed")
     return near.join(around, ["actor_id", "hour"]).withColumn("before", F.coalesce("before", "earlier")) \
                .withColumn("after", F.coalesce("after", "later"))
 
