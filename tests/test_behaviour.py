@@ -208,6 +208,18 @@ def test_series_churn_brute_force(spark, sf001):
     assert churn == expected
 
 
+def test_stale_series_meet_only_the_cycle_order(spark):
+    rows = [("up", "{}", 1.0, 1), ("up", "{}", 2.0, 2), ("up", "{}", 3.0, 3), ("up", "{}", 4.0, 4),
+            ("s", '{"a":"x"}', 5.0, 1), ("s", '{"a":"x"}', 5.0, 1), ("s", '{"a":"x"}', 6.0, 3),  # goes twice; the first time it is a repeat
+            ("s", '{"a":"y"}', 7.0, 4)]  # nothing follows
+    samples = spark.createDataFrame([(m, labels, v, T(f"2024-01-0{c}"), 10 - c, "i") for m, labels, v, c in rows],
+                                    SCHEMAS["metric_samples"])
+    gone = S.stale_series(samples)
+    assert sorted(map(tuple, gone.collect())) == [("i", 6, 's{a="x"}', 7, 6.0), ("i", 8, 's{a="x"}', 9, 5.0)]
+    # One join, with the order of cycles: joining samples with samples would hold a whole side in memory.
+    assert gone._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_snapshot_diff_brute_force(spark, sf001):
     samples = spark.read.parquet(os.path.join(sf001, "metric_samples.parquet"))
     cycles = {}
