@@ -12,9 +12,9 @@ more are certain to share a fingerprint.
 3. A later place extends the match word by word both ways. If the match spans
    ``min_words`` words or more, its words are deleted.
 4. Later places may share more with each other than with the original, for example if the
-   original has a word changed. So every run of ``min_words`` words around a fingerprint that
-   the original doesn't hold is hashed. Runs are grouped by hash, and all but the first place
-   of each are deleted.
+   original has a word changed. So runs of ``min_words`` words that the original doesn't hold
+   are hashed and grouped, and all but the first place of each are deleted. Copies of a run
+   share its smallest line hash, so only runs whose smallest one is at a later place count.
 
 A word is therefore deleted exactly if it lies in a run of ``min_words`` words that an earlier
 place holds. No pairs of later places are formed.
@@ -29,23 +29,31 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import in_bitmap, key_bitmap, read_table, small_batches, stored, text_hashes
+from syncscope.llm.shared import gram_hashes, in_bitmap, key_bitmap, read_table, small_batches, stored, text_hashes
 
 LINE_WORDS = 8
 
 
-def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the last smallest hash of every ``window`` consecutive ones."""
+def smallest(hashes: np.ndarray, window: int) -> np.ndarray:
+    """The smallest of every ``window`` consecutive hashes."""
     if len(hashes) < window:
-        return np.zeros(0, np.int64)
+        return hashes[:0]
     low, span = hashes, 1
     while span * 2 <= window:  # minima of doubled spans, then of two spans that cover the window
         low, span = np.minimum(low[:-span], low[span:]), span * 2
     rest = window - span
-    low = np.minimum(low[:len(low) - rest], low[rest:]) if rest else low
+    return np.minimum(low[:len(low) - rest], low[rest:]) if rest else low
+
+
+def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Positions of the last smallest hash of every ``window`` consecutive ones."""
+    if len(hashes) < window:
+        return np.zeros(0, np.int64)
+    low = smallest(hashes, window)
     # A hash is a fingerprint if it equals the minimum of some window that holds it; equal
     # hashes are equal lines, so a tie selects both places alike in every copy.
     padded = np.concatenate([np.zeros(window - 1, np.uint64), low, np.zeros(window - 1, np.uint64)])
@@ -57,23 +65,39 @@ def fingerprints(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.flatnonzero(hashes <= high)
 
 
-def cut_words(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
-    """``text`` without the words from pos to end of each span and the blanks that follow them, and how many these are."""
+def _covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` positions, whether one of the stretches from start to end holds it."""
+    return np.cumsum(np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1))[:n] > 0
+
+
+def cut_words(text: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int]:
+    """``text`` without the words from each start to its end and the blanks that follow them, and how many these are."""
     raw = np.frombuffer(text, np.uint8)
     word = ~((raw == 32) | ((raw >= 9) & (raw <= 13)))
-    starts = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
-    gone = np.zeros(len(starts), bool)
-    for span in spans:
-        gone[span["pos"]:span["end"]] = True
-    index = np.cumsum(np.bincount(starts, minlength=len(raw))) - 1  # the word that each byte is in or follows
+    first = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
+    gone = _covered(starts, ends, len(first))
+    index = np.cumsum(np.bincount(first, minlength=len(raw))) - 1  # the word that each byte is in or follows
     return raw[(index < 0) | ~gone[np.maximum(index, 0)]].tobytes(), int(gone.sum())
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """How many leading values two arrays share."""
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
+def _surroundings(words: np.ndarray, places: np.ndarray, before: int, after: int, blank: int) -> np.ndarray:
+    """A row for each place: the ``before`` words ahead of it and the ``after`` words from it on.
+
+    ``blank``, 0 or 1, stands where the text has no words.
+    """
+    padded = np.full(before + len(words) + after, blank, np.uint32)
+    padded[before:before + len(words)] = np.maximum(words.astype(np.uint32), 2)
+    return np.lib.stride_tricks.sliding_window_view(padded, before + after)[places]
+
+
+def _leading(same: np.ndarray) -> np.ndarray:
+    """How many values at the start of each row are true."""
+    return np.where(same.all(axis=1), same.shape[1], same.argmin(axis=1))
+
+
+def _by_row(lists: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+    """All items of a column of lists, and where those of each row end."""
+    return lists.flatten(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
 
 
 def _join_firsts(places: DataFrame, firsts: DataFrame, key: str, often: DataFrame) -> DataFrame:
@@ -117,48 +141,41 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
 
     def surround(batches):
         for batch in small_batches(batches):
-            lines, lefts, rights = [], [], []
-            for (words, _), wanted in zip(text_hashes(batch.column("text").to_pylist()), batch.column("wanted")):
-                words = words.astype(np.uint32)
-                for item in wanted.as_py():
-                    at = item["pos"]
-                    lines.append(item["line"])
-                    lefts.append(words[max(0, at - before):at][::-1].tobytes())
-                    rights.append(words[at:at + after].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(lines, pa.int64()), pa.array(lefts, pa.binary()),
-                                              pa.array(rights, pa.binary())], ["line", "before", "after"])
+            items, ends = _by_row(batch.column("wanted"))
+            places = np.split(items.field("pos").to_numpy(), ends[:-1])
+            found = np.concatenate([_surroundings(words, at, before, after, 0)
+                                    for (words, _), at in zip(text_hashes(batch.column("text").to_pylist()), places)])
+            around = pa.array([row.tobytes() for row in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([items.field("line"), around], ["line", "around"])
 
     wanted = (originals.select(F.col("first.key").alias("key"), F.struct(F.col("first.pos").alias("pos"), "line").alias("w"))
                        .groupBy("key").agg(F.collect_list("w").alias("wanted")))
     sources = narrow.where(in_bitmap(spark, key_bitmap(wanted, "key"), F.col("key"))).dropDuplicates(["key"])
     around = sources.join(wanted, "key").select("text", "wanted") \
-                    .mapInArrow(surround, "line long, before binary, after binary")
+                    .mapInArrow(surround, "line long, around binary")
 
     around = stored(spark, around.join(originals.select("line", "first"), "line"), "passage-surroundings")
     later = _join_firsts(marks, around, "line", originals.where(F.col("n") * 1000 > marks.count())) \
         .where(~F.struct("key", "pos").eqNullSafe(F.struct("first.key", "first.pos")))
-    matches = stored(spark, later.groupBy("key").agg(F.collect_list(F.struct("pos", "before", "after")).alias("places")),
+    matches = stored(spark, later.groupBy("key").agg(F.collect_list(F.struct("pos", "around")).alias("places")),
                      "passage-matches")
 
     def compare(batches):
-        """Stretches that the original holds (run is null), and the runs around fingerprints that it doesn't hold."""
+        """Stretches that the original holds (run is null), and runs that it doesn't hold but other later places may."""
         for batch in small_batches(batches):
             rows, starts, ends, runs = [], [], [], []
-            for i, ((words, hashes), places) in enumerate(zip(text_hashes(batch.column("text").to_pylist(), min_words),
-                                                              batch.column("places"))):
-                words = words.astype(np.uint32)
-                gone, unsettled, settled = np.zeros(len(words), bool), np.zeros(len(hashes), bool), []
-                for place in places.as_py():
-                    at = place["pos"]
-                    left = _common(words[max(0, at - before):at][::-1], np.frombuffer(place["before"], np.uint32))
-                    right = _common(words[at:at + after], np.frombuffer(place["after"], np.uint32))
-                    unsettled[max(0, at - window + 1):at + 1] = True
-                    if left + right >= min_words:
-                        gone[at - left:at + right] = True
-                        settled.append((at - left, at + right - min_words + 1))
-                for start, end in settled:
-                    unsettled[start:end] = False
-                edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+            items, last = _by_row(batch.column("places"))
+            places, first = items.field("pos").to_numpy(), 0
+            for i, (words, hashes) in enumerate(text_hashes(batch.column("text").to_pylist(), min_words)):
+                at, around = places[first:last[i]], items.field("around")[first:last[i]]
+                theirs = np.frombuffer(b"".join(around.to_pylist()), np.uint32).reshape(len(at), -1)
+                same, first = theirs == _surroundings(words, at, before, after, 1), last[i]
+                left, right = _leading(same[:, before - 1::-1]), _leading(same[:, before:])
+                long = left + right >= min_words
+                start, end = (at - left)[long], (at + right)[long]
+                lines = gram_hashes(words, LINE_WORDS)
+                unsettled = np.isin(smallest(lines, window), lines[at]) & ~_covered(start, end - min_words + 1, len(hashes))
+                edges = np.flatnonzero(np.diff(_covered(start, end, len(words)), prepend=False, append=False))
                 open_runs = np.flatnonzero(unsettled)
                 rows.append(np.full(len(edges) // 2 + len(open_runs), i))
                 starts += [edges[::2], open_runs]
@@ -185,7 +202,9 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
 
     @F.arrow_udf("struct<text: binary, n: bigint>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        done = [cut_words(text, found) if found else (text, 0) for text, found in zip(texts.to_pylist(), spans.to_pylist())]
+        items, last = _by_row(spans)
+        starts, ends = (np.split(items.field(name).to_numpy(), last[:-1]) for name in ("pos", "end"))
+        done = [cut_words(text, *found) if len(found[0]) else (text, 0) for text, *found in zip(texts.to_pylist(), starts, ends)]
         return pa.StructArray.from_arrays([pa.array([text for text, _ in done], pa.binary()),
                                            pa.array([n for _, n in done], pa.int64())], ["text", "n"])
 

@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from syncscope.llm import ngram_join
+from syncscope.llm import ngram_join, passage_dedup
 from syncscope.llm.ngram_join import near_duplicates, one_of_each_group
 from syncscope.llm.passage_dedup import remove_repeated_passages
+from syncscope.llm.shared import text_hashes
 
 SCHEMA = "doc_id long, text string, key string"
 
@@ -125,3 +126,22 @@ def test_copies_of_a_passage_are_cut_when_the_first_one_is_edited(spark):
             rows.append((100 * group + copy, " ".join(own[:15] + held + own[15:]), "k"))
     got = remove_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: (r.text.strip(), r.n_removed_words) for r in got} == without_repeated_runs(rows, 50)
+
+
+def test_a_common_phrase_brings_only_runs_that_can_repeat(spark, monkeypatch):
+    # One with a small hash, so that it is often the smallest of a run.
+    phrase = min((words(seed, 8) for seed in range(50)), key=lambda w: next(text_hashes([" ".join(w).encode()], 8))[1][0])
+    texts = [" ".join(words(300 + i, 80) + phrase + words(400 + i, 80)) for i in range(40)]
+    kept, stored = {}, passage_dedup.stored
+
+    def remembered(spark, rows, name):
+        kept[name] = stored(spark, rows, name)
+        return kept[name]
+
+    monkeypatch.setattr(passage_dedup, "stored", remembered)
+    got = remove_repeated_passages(spark, spark.createDataFrame([(i, text, "k") for i, text in enumerate(texts)], SCHEMA))
+    assert sorted(r.text for r in got.collect()) == sorted(texts)
+    lines = [hashes.tolist() for _, hashes in text_hashes([text.encode() for text in texts], 8)]
+    smallest = [sum(min(found[i:i + 43]) == found[80] for i in range(len(found) - 42)) for found in lines]
+    later = [n for n in smallest if n][1:]  # the first place of the phrase is kept as the original
+    assert kept["passage-stretches"].count() == sum(later) < 43 * len(later)
