@@ -36,7 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import bitmap_holds, gram_hashes, in_bitmap, key_bitmap, read_table, small_batches, stored, text_hashes
+from syncscope.llm.shared import bitmap_holds, flagged, gram_hashes, held_rows, key_bitmap, read_table, small_batches, stored, text_hashes
 from syncscope.operators.graph import connected_components
 
 COUNTERS = 1 << 20
@@ -270,14 +270,14 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
 
     def one_of_each_class(rows: DataFrame) -> DataFrame:
         """``rows`` without exact copies. Only rows that may have copies are shuffled."""
-        marked = rows.where("n > 0").withColumn("copied", in_bitmap(spark, copied, F.xxhash64("mark")))
+        marked = flagged(rows.where("n > 0"), copied, F.xxhash64("mark"), "copied")
         return marked.where("not copied").unionByName(marked.where("copied").join(classes.select("row"), "row", "left_semi"))
 
     postings = one_of_each_class(rows).select(F.col("key").alias("cls"), "n", F.posexplode("prefix").alias("pos", "gram"))
     met = stored(spark, postings.groupBy("gram").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("gram"), "ngram-met")
     by_size = Window.partitionBy("gram").orderBy("n", "cls")
     similar = ((100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
-    postings = stored(spark, postings.where(in_bitmap(spark, key_bitmap(met, "gram"), F.col("gram"))).join(met, "gram")
+    postings = stored(spark, held_rows(postings, key_bitmap(met, "gram"), "gram").join(met, "gram")
                       .withColumn("similar", F.coalesce(similar, F.lit(False))).where("similar").drop("similar"), "ngram-postings")
 
     repeated = rows.join(classes.select(F.col("cls").alias("key")), "key", "left_semi").count() > classes.count()
@@ -286,7 +286,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
         sets = stored(spark, _sets(spark, documents, wanted, size), "ngram-sets")
         return sets.dropDuplicates(["cls"]) if repeated else sets  # some rows repeat both id and text
 
-    parities = (one_of_each_class(rows.where(in_bitmap(spark, key_bitmap(postings, "cls"), F.col("key"))))
+    parities = (one_of_each_class(held_rows(rows, key_bitmap(postings, "cls"), "key"))
                 .select(F.col("key").alias("cls"), "n", "parities").join(postings.select("cls").distinct(), "cls", "left_semi"))
     comps = _components(spark, postings, stored(spark, parities, "ngram-parities"), percent, sets_of)
 
@@ -312,7 +312,7 @@ def one_of_each_group(spark: SparkSession, documents: DataFrame, size: int = 5,
                   .select(F.col("row_key").alias("__key"), F.coalesce("stays", F.lit(False)).alias("__stays"))
     marks = stored(spark, marks, "ngram-marks")
     keyed = documents.withColumn("__key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    keyed = keyed.withColumn("__maybe", in_bitmap(spark, key_bitmap(marks, "__key"), F.col("__key")))
+    keyed = flagged(keyed, key_bitmap(marks, "__key"), "__key", "__maybe")
     # Only rows that may be marked are shuffled.
     marked = keyed.where("__maybe").join(marks, "__key", "left")
     repeated = marked.where("__stays").dropDuplicates(["__key"])

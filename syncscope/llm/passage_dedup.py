@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncscope.llm.shared import gram_hashes, in_bitmap, key_bitmap, read_table, small_batches, stored, text_hashes
+from syncscope.llm.shared import flagged, gram_hashes, held_rows, key_bitmap, read_table, small_batches, stored, text_hashes
 
 LINE_WORDS = 8
 
@@ -150,7 +150,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
 
     wanted = (originals.select(F.col("first.key").alias("key"), F.struct(F.col("first.pos").alias("pos"), "line").alias("w"))
                        .groupBy("key").agg(F.collect_list("w").alias("wanted")))
-    sources = narrow.where(in_bitmap(spark, key_bitmap(wanted, "key"), F.col("key"))).dropDuplicates(["key"])
+    sources = held_rows(narrow, key_bitmap(wanted, "key"), "key").dropDuplicates(["key"])
     around = sources.join(wanted, "key").select("text", "wanted") \
                     .mapInArrow(surround, "line long, around binary")
 
@@ -187,7 +187,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
                     [*taken.columns, pa.array(np.concatenate(starts)), pa.array(np.concatenate(ends)), pa.concat_arrays(runs)],
                     ["doc_id", "key", "pos", "end", "run"])
 
-    touched = narrow.where(in_bitmap(spark, key_bitmap(matches, "key"), F.col("key"))).dropDuplicates(["key"])
+    touched = held_rows(narrow, key_bitmap(matches, "key"), "key").dropDuplicates(["key"])
     stretches = stored(spark, touched.join(matches, "key").select("doc_id", "key", "text", "places")
                                      .mapInArrow(compare, "doc_id long, key long, pos long, end long, run long"), "passage-stretches")
     runs = stretches.where("run is not null")
@@ -208,7 +208,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
         return pa.StructArray.from_arrays([pa.array([text for text, _ in done], pa.binary()),
                                            pa.array([n for _, n in done], pa.int64())], ["text", "n"])
 
-    maybe = keyed.withColumn("__maybe", in_bitmap(spark, key_bitmap(spans, "__key"), F.col("__key")))
+    maybe = flagged(keyed, key_bitmap(spans, "__key"), "__key", "__maybe")
     kept = [c for c in documents.columns if c != "n_removed_words"]
     untouched = maybe.where(~F.col("__maybe")).select(*kept, F.lit(0).cast("long").alias("n_removed_words"))
     cleaned = maybe.where("__maybe").join(spans, "__key", "left") \

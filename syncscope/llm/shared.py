@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from syncscope.plans.storage import stored
 
-__all__ = ["bitmap_holds", "gram_hashes", "in_bitmap", "key_bitmap", "read_table", "small_batches", "stored", "text_hashes"]
+__all__ = ["bitmap_holds", "flagged", "gram_hashes", "held_rows", "key_bitmap", "read_table", "small_batches", "stored", "text_hashes"]
 
 BITMAP_BITS = 1 << 25
+PART_BITS = 1 << 15
 GROUP_BYTES = 200_000
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 IN_WORD = np.array([byte != 32 and not 9 <= byte <= 13 for byte in range(256)])
@@ -122,7 +123,7 @@ def key_bitmap(keys: DataFrame, column: str) -> np.ndarray:
     parts = (keys.select(slot.alias("slot"))
                  .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    out = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
+    out = np.zeros((BITMAP_BITS // PART_BITS, PART_BITS // 8), np.uint8)
     for bucket, bits in parts:
         out[bucket - 1] = np.frombuffer(bits, np.uint8)
     return out.reshape(-1)
@@ -134,12 +135,21 @@ def bitmap_holds(bitmap: np.ndarray, keys: pa.Array) -> pa.Array:
     return pa.array((bitmap[slot >> 3] >> (slot & 7) & 1).astype(bool))
 
 
-def in_bitmap(spark: SparkSession, bitmap: np.ndarray, key: Column) -> Column:
-    """:func:`bitmap_holds` for a column without nulls."""
-    shared = spark.sparkContext.broadcast(bitmap)
+def flagged(rows: DataFrame, bitmap: np.ndarray, key: str | Column, flag: str) -> DataFrame:
+    """``rows`` with the column ``flag``: :func:`bitmap_holds` for a key without nulls.
 
-    @F.arrow_udf("boolean")
-    def probe(keys: pa.Array) -> pa.Array:
-        return bitmap_holds(shared.value, keys)
-
-    return probe(key)
+    The bitmap is joined as a small table. A Python function would hold a second Python process in tasks that have one.
+    """
+    parts = bitmap.view(np.int64).reshape(-1, PART_BITS // 64)
+    table = pa.table({"__part": np.arange(len(parts)), "__words": pa.FixedSizeListArray.from_arrays(parts.reshape(-1), parts.shape[1]).cast(
+        pa.list_(pa.int64()))})
+    slot = F.pmod(F.col(key) if isinstance(key, str) else key, F.lit(BITMAP_BITS))
+    word = F.get("__words", F.pmod(F.floor(F.col("__slot") / 64), F.lit(PART_BITS // 64)).cast("int"))
+    return (rows.withColumn("__slot", slot).withColumn("__part", F.shiftright("__slot", PART_BITS.bit_length() - 1))
+                .join(F.broadcast(rows.sparkSession.createDataFrame(table)), "__part")
+                .withColumn(flag, F.getbit(word, F.pmod("__slot", F.lit(64)).cast("int")) == 1).drop("__slot", "__part", "__words"))
+
+
+def held_rows(rows: DataFrame, bitmap: np.ndarray, key: str | Column) -> DataFrame:
+    """The ``rows`` whose key may be in the bitmap."""
+    return flagged(rows, bitmap, key, "__held").where("__held").drop("__held")

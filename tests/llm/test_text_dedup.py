@@ -2,13 +2,14 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from syncscope.llm import ngram_join, passage_dedup
 from syncscope.llm.ngram_join import near_duplicates, one_of_each_group
 from syncscope.llm.passage_dedup import remove_repeated_passages
-from syncscope.llm.shared import text_hashes
+from syncscope.llm.shared import bitmap_holds, flagged, key_bitmap, text_hashes
 
 SCHEMA = "doc_id long, text string, key string"
 
@@ -145,3 +146,13 @@ def test_a_common_phrase_brings_only_runs_that_can_repeat(spark, monkeypatch):
     smallest = [sum(min(found[i:i + 43]) == found[80] for i in range(len(found) - 42)) for found in lines]
     later = [n for n in smallest if n][1:]  # the first place of the phrase is kept as the original
     assert kept["passage-stretches"].count() == sum(later) < 43 * len(later)
+
+
+def test_keys_are_looked_up_without_a_python_process(spark):
+    keys = spark.range(20000).select(F.xxhash64("id").alias("key"))
+    bitmap = key_bitmap(keys.limit(5000), "key")
+    found = flagged(keys, bitmap, "key", "held")
+    rows = found.collect()
+    assert [r.held for r in rows] == bitmap_holds(bitmap, pa.array([r.key for r in rows])).to_pylist()
+    assert len(rows) == 20000 and 5000 <= sum(r.held for r in rows) < 5100
+    assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
