@@ -139,14 +139,22 @@ def flagged(rows: DataFrame, bitmap: np.ndarray, key: str | Column, flag: str) -
     """``rows`` with the column ``flag``: :func:`bitmap_holds` for a key without nulls.
 
     The bitmap is joined as a small table. A Python function would hold a second Python process in tasks that have one.
+    A task makes that table, as Spark's driver would keep the memory it takes to read Arrow data.
     """
-    parts = bitmap.view(np.int64).reshape(-1, PART_BITS // 64)
-    table = pa.table({"__part": np.arange(len(parts)), "__words": pa.FixedSizeListArray.from_arrays(parts.reshape(-1), parts.shape[1]).cast(
-        pa.list_(pa.int64()))})
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(bitmap)
+
+    def words(batches):
+        for batch in batches:
+            held = shared.value.view(np.int64).reshape(-1, PART_BITS // 64)[batch.column("id").to_numpy()]
+            lists = pa.ListArray.from_arrays(np.arange(0, held.size + 1, held.shape[1], dtype=np.int32), held.reshape(-1))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), lists], ["__part", "__words"])
+
+    table = spark.range(0, BITMAP_BITS // PART_BITS, 1, 1).mapInArrow(words, "__part long, __words array<long>")
     slot = F.pmod(F.col(key) if isinstance(key, str) else key, F.lit(BITMAP_BITS))
     word = F.get("__words", F.pmod(F.floor(F.col("__slot") / 64), F.lit(PART_BITS // 64)).cast("int"))
     return (rows.withColumn("__slot", slot).withColumn("__part", F.shiftright("__slot", PART_BITS.bit_length() - 1))
-                .join(F.broadcast(rows.sparkSession.createDataFrame(table)), "__part")
+                .join(F.broadcast(table), "__part")
                 .withColumn(flag, F.getbit(word, F.pmod("__slot", F.lit(64)).cast("int")) == 1).drop("__slot", "__part", "__words"))
 
 

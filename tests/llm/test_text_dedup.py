@@ -156,3 +156,9 @@ def test_keys_are_looked_up_without_a_python_process(spark):
     assert [r.held for r in rows] == bitmap_holds(bitmap, pa.array([r.key for r in rows])).to_pylist()
     assert len(rows) == 20000 and 5000 <= sum(r.held for r in rows) < 5100
     assert "EvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_table_of_keys_is_made_by_a_task(spark):
+    keys = spark.range(100)
+    plan = flagged(keys, key_bitmap(keys, "id"), "id", "held")._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" not in plan and "ExistingRDD" not in plan
