@@ -17,8 +17,9 @@ the counters only keep frequent n-grams out of the prefixes.
 
 The result is the connected components of the links, which needs no pair within a
 component. Large groups of near copies therefore cost little: members are first compared
-with one member of the group's largest component, and every pair that is still in
-different components is compared at the end, in blocks where many share an n-gram. No link
+with one member of the group's largest component, n-grams whose documents have all come
+together are left out from then on, and every pair that is still in different components
+is compared at the end, in blocks where many share an n-gram. No link
 between components is lost.
 
 Odd input: a null, empty or blank text has an empty set and links with nothing. Equal sets
@@ -218,9 +219,8 @@ def _components(spark: SparkSession, postings: DataFrame, parities: DataFrame, p
     links = spark.createDataFrame([], "a long, b long")
     comps = spark.createDataFrame([], "cls long, comp long")
     rows, before, seed = postings.count(), None, 0
+    labelled = postings.withColumn("comp", F.col("cls"))
     while True:
-        labelled = (postings.join(comps, "cls", "left")
-                            .withColumn("comp", F.coalesce("comp", "cls")))
         member = F.struct(F.xxhash64("cls", "gram", F.lit(seed)).alias("draw"), "cls", "n", "pos")
         groups = stored(spark, labelled.groupBy("gram", "comp").agg(F.count(F.lit(1)).alias("c"), F.min(member).alias("other"))
                           .groupBy("gram").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("comps"),
@@ -229,7 +229,7 @@ def _components(spark: SparkSession, postings: DataFrame, parities: DataFrame, p
         work = groups.agg(F.sum((F.col("total") - F.col("top.c")) * F.col("total"))).first()[0]
         if not work:
             return comps
-        last = work <= PAIRS_PER_POSTING * rows or (before is not None and work > 0.75 * before)
+        last = before is not None and (work <= PAIRS_PER_POSTING * rows or work > 0.75 * before)
         outside = (labelled.join(groups.select("gram", "top"), "gram").where(F.col("comp") != F.col("top.comp")))
         if last:
             few = groups.where(F.col("total") <= SMALL_GROUP).select("gram")
@@ -251,6 +251,9 @@ def _components(spark: SparkSession, postings: DataFrame, parities: DataFrame, p
             .select(F.col("node").alias("cls"), F.col("component").alias("comp"))
         if last:
             return comps
+        # An n-gram whose classes are all in one component is settled, and stays so.
+        labelled = stored(spark, labelled.drop("comp").join(groups.select("gram"), "gram", "left_semi").join(comps, "cls", "left")
+                                         .withColumn("comp", F.coalesce("comp", "cls")), "ngram-unsettled")
         before, seed = work, seed + 1
 
 
@@ -269,9 +272,12 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, size: int = 5, pe
     copied = key_bitmap(classes.where("copies > 1").select(F.xxhash64("mark").alias("mark")), "mark")
 
     def one_of_each_class(rows: DataFrame) -> DataFrame:
-        """``rows`` without exact copies. Only rows that may have copies are shuffled."""
+        """``rows`` without exact copies. Only rows that may have copies are shuffled.
+
+        A class has one row, so this join adds none. Spark would move a semi join below the lookup and shuffle all rows.
+        """
         marked = flagged(rows.where("n > 0"), copied, F.xxhash64("mark"), "copied")
-        return marked.where("not copied").unionByName(marked.where("copied").join(classes.select("row"), "row", "left_semi"))
+        return marked.where("not copied").unionByName(marked.where("copied").join(classes.select("row"), "row"))
 
     postings = one_of_each_class(rows).select(F.col("key").alias("cls"), "n", F.posexplode("prefix").alias("pos", "gram"))
     met = stored(spark, postings.groupBy("gram").agg(F.count(F.lit(1)).alias("c")).where("c > 1").select("gram"), "ngram-met")

@@ -1,6 +1,7 @@
 """Near duplicates and repeated passages against brute force on small corpora, odd rows included."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -67,6 +68,36 @@ def test_crowded_ngrams_are_compared_in_blocks(spark, monkeypatch):
     assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == expected and 15 < len({r[2] for r in expected}) < 60
 
 
+def test_later_rounds_leave_out_settled_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PAIRS_PER_POSTING", 0)
+    left, stored = [], ngram_join.stored
+
+    def counted(spark, rows, name):
+        out = stored(spark, rows, name)
+        left.extend([out.count()] if name == "ngram-unsettled" else [])
+        return out
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    near, apart = words(1, 150), words(2, 60)  # the second group shares n-grams, but too few to link
+    rows = [(i, edited(near, i, 1), "k") for i in range(40)] + [(100 + i, edited(apart, i, 2), "k") for i in range(6)]
+    got = near_duplicates(spark, spark.createDataFrame(rows, SCHEMA))
+    assert sorted((tuple(r)[:3] for r in got.collect()), key=str) == brute_force(rows, 5, 80)
+    assert len(left) > 1 and 0 < left[1] < left[0] / 4
+
+
+def test_only_rows_with_possible_copies_meet_their_classes(spark, monkeypatch):
+    plans, stored = {}, ngram_join.stored
+
+    def seen(spark, rows, name):
+        plans.setdefault(name, rows._jdf.queryExecution().optimizedPlan().toString())
+        return stored(spark, rows, name)
+
+    monkeypatch.setattr(ngram_join, "stored", seen)
+    near_duplicates(spark, spark.createDataFrame([(i, " ".join(words(i % 5, 60)), "k") for i in range(9)], SCHEMA))
+    below = re.split(r"Join \w+, \(row#", plans["ngram-met"])
+    assert len(below) == 2 and "getbit" in below[1]  # the lookup comes before the join
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates(spark, spark.createDataFrame([], SCHEMA)).count() == 0
 
