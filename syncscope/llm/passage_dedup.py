@@ -211,8 +211,9 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, min_word
     maybe = flagged(keyed, key_bitmap(spans, "__key"), "__key", "__maybe")
     kept = [c for c in documents.columns if c != "n_removed_words"]
     untouched = maybe.where(~F.col("__maybe")).select(*kept, F.lit(0).cast("long").alias("n_removed_words"))
+    # Called deterministic, the function would be copied into a caller's filter on the text, and run once more in a second Python process.
     cleaned = maybe.where("__maybe").join(spans, "__key", "left") \
-                   .withColumn("__cut", cut(F.col("text").cast("binary"), F.col("__spans"))).select(
+                   .withColumn("__cut", cut.asNondeterministic()(F.col("text").cast("binary"), F.col("__spans"))).select(
         *[F.col("__cut.text").cast("string").alias("text") if c == "text" else F.col(f"`{c}`") for c in kept],
         F.col("__cut.n").alias("n_removed_words"))
     return untouched.unionByName(cleaned)

@@ -179,6 +179,14 @@ def test_a_common_phrase_brings_only_runs_that_can_repeat(spark, monkeypatch):
     assert kept["passage-stretches"].count() == sum(later) < 43 * len(later)
 
 
+def test_passages_are_cut_once_when_the_cut_text_is_filtered(spark):
+    passage, own = " ".join(words(7, 70)), " ".join(words(20, 60))
+    rows = spark.createDataFrame([(1, passage, "a"), (2, f"{own} {passage}", "b"), (3, passage, "c")], SCHEMA)
+    left = remove_repeated_passages(spark, rows).where("n_removed_words = 0 or text rlike '[a-z]'")
+    assert {r.doc_id: r.text.strip() for r in left.collect()} == {1: passage, 2: own}
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
+
+
 def test_keys_are_looked_up_without_a_python_process(spark):
     keys = spark.range(20000).select(F.xxhash64("id").alias("key"))
     bitmap = key_bitmap(keys.limit(5000), "key")
